@@ -32,3 +32,22 @@ def with_ordinal(df: DataFrame, sort_exprs: list[Column], name: str = "ordinal")
     out = (ranked.withColumn("_part", part).join(F.broadcast(offsets), "_part")
            .withColumn(name, (F.col("_offset") + local + 1).cast("bigint")))
     return out.drop("_mid", "_part", "_offset")
+
+
+def dense_ids(df: DataFrame, start: Column | int, name: str = "id") -> DataFrame:
+    """Add ``name``: distinct integers ``start``, ``start + 1``, ... over the rows, in no set order.
+
+    The rows are checkpointed first, so the numbering is fixed even if a task is rerun, and each
+    partition takes the block of ids after the blocks of the partitions before it.
+    """
+    shared_root(df.sparkSession)
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), _SHIFT)
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), _SHIFT)
+    first = start if isinstance(start, Column) else F.lit(start)
+    out = (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+           .withColumn(name, (first + F.col("_offset") + local).cast("bigint")))
+    return out.drop("_mid", "_part", "_offset")

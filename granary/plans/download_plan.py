@@ -32,14 +32,13 @@ DEFAULT_TODAY = "2025-05-04"
 PLAN_COLUMNS = ["date_handled", "run_order", "position", "uuid", "title", "reason", "download_url"]
 
 
-def download_plan(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
-                  days_gap: int = DAYS_GAP, lookback_days: int = LOOKBACK_DAYS,
-                  max_downloads: int | None = None, allow_repeat: bool = False,
-                  retry_statuses=selection.RETRY_STATUSES, base_url: str = DEFAULT_BASE_URL,
-                  platform: str = selection.PLATFORM,
-                  processing_level: str = selection.PROCESSING_LEVEL,
-                  rule: list[str] | None = DEFAULT_TILE_RULE) -> DataFrame:
-    """The plan rows ``(date_handled, run_order, position, uuid, title, reason, download_url)``."""
+def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
+              days_gap: int = DAYS_GAP, lookback_days: int = LOOKBACK_DAYS,
+              max_downloads: int | None = None, allow_repeat: bool = False,
+              retry_statuses=selection.RETRY_STATUSES, base_url: str = DEFAULT_BASE_URL,
+              platform: str = selection.PLATFORM, processing_level: str = selection.PROCESSING_LEVEL,
+              rule: list[str] | None = DEFAULT_TILE_RULE) -> DataFrame:
+    """The plan rows with the ingestion time of each product's latest listing."""
     if max_downloads is not None and max_downloads < 0:
         raise ValueError("max_downloads must not be negative")
     days = run_days(today, days_gap, lookback_days)
@@ -60,7 +59,15 @@ def download_plan(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
         broadcast_offsets=True)
     return positioned.select(
         "date_handled", F.col("run_order").cast("int").alias("run_order"), "position", "uuid",
-        "title", "reason", download_url("uuid", base_url).alias("download_url"))
+        "title", "reason", download_url("uuid", base_url).alias("download_url"), "ingestion_date")
+
+
+def download_plan(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY, **options) -> DataFrame:
+    """The plan rows ``(date_handled, run_order, position, uuid, title, reason, download_url)``.
+
+    ``options`` are those of ``plan_rows``.
+    """
+    return plan_rows(products, granule, today, **options).select(*PLAN_COLUMNS)
 
 
 def cap_downloads(plan: DataFrame, max_downloads: int | None) -> DataFrame:

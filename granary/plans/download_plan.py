@@ -37,14 +37,17 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
               max_downloads: int | None = None, allow_repeat: bool = False,
               retry_statuses=selection.RETRY_STATUSES, base_url: str = DEFAULT_BASE_URL,
               platform: str = selection.PLATFORM, processing_level: str = selection.PROCESSING_LEVEL,
-              rule: list[str] | None = DEFAULT_TILE_RULE) -> DataFrame:
-    """The plan rows with the ingestion time of each product's latest listing."""
+              rule: list[str] | None = DEFAULT_TILE_RULE, deduplicated: bool = False) -> DataFrame:
+    """The plan rows with the ingestion time of each product's latest listing.
+
+    ``deduplicated`` says ``products`` already holds one latest listing per uuid.
+    """
     if max_downloads is not None and max_downloads < 0:
         raise ValueError("max_downloads must not be negative")
     days = run_days(today, days_gap, lookback_days)
     first = min(d for d, _ in days)
     last = max(d for d, _ in days) + dt.timedelta(days=1)
-    latest = selection.latest_listing(
+    latest = products if deduplicated else selection.latest_listing(
         products, ["title", "filename", "platform", "processing_level", "ingestion_date"])
     eligible = latest.filter(
         selection.qualifies(platform, processing_level, rule)

@@ -103,3 +103,19 @@ def test_reasons(spark):
 def test_plan_is_lazy(spark, sf_dir):
     plan = dp.download_plan_job(spark, sf_dir)
     assert plan.select(F.count("*")).first()[0] == plan.count()
+
+
+def test_catch_up_runs_matches_sql(spark, sf_dir, duck):
+    from granary.plans import catch_up as cu
+    assert_same_rows(cu.catch_up_runs_job(spark, sf_dir), duck.execute(cu.CATCH_UP_RUNS_SQL))
+
+
+def test_catch_up_closed_form_equals_run_by_run(spark, small_dir):
+    from granary.plans import catch_up as cu
+    from granary.sources.tables import read_table
+    products, granule = read_table(spark, small_dir, "products"), read_table(spark, small_dir, "granule")
+    closed = cu.catch_up_closed_form(products, granule, "2025-03-10", "2025-03-20")
+    looped = cu.catch_up_sequential(spark, products, granule, "2025-03-10", "2025-03-20")
+    assert sorted(closed.collect()) == sorted(looped.select(*cu.OUTPUT).collect())
+    capped = cu.catch_up_runs(spark, products, granule, "2025-03-10", "2025-03-12", max_downloads=2).collect()
+    assert capped and max(r.position for r in capped) <= 2

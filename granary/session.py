@@ -51,6 +51,15 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def as_uri(path: str) -> str:
+    """``path`` as a URI that Spark, PyArrow and urllib all read (local paths become file:///)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if path.startswith("/"):
+        return "file://" + path
+    return path
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder, for one run's written tables or stream state."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+    return as_uri(f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}")

@@ -335,3 +335,20 @@ SELECT c.uuid, c.computed, pub.published, c.computed = upper(c.expected_checksum
        c.computed = pub.published published_ok, led.ok ledger_ok
 FROM c LEFT JOIN pub ON pub.uuid = c.uuid LEFT JOIN led ON led.uuid = c.uuid
 """
+
+
+def feed_quarantine_job(spark, tables_dir):
+    """Saved search pages that cannot be read, with the reason."""
+    return feed.quarantine(*_t(spark, tables_dir, "feed_pages"))
+
+
+FEED_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT search_id, page_start, fetched_at,
+         CASE WHEN http_status <> 200 THEN 'http status ' || CAST(http_status AS VARCHAR)
+              WHEN body IS NULL OR trim(body) = '' THEN 'empty body'
+              WHEN NOT json_valid(body) OR coalesce(json_type(body, '$.feed') <> 'OBJECT', true) THEN 'not a JSON feed'
+              WHEN json_extract_string(body, '$.feed."opensearch:totalResults"') IS NULL THEN 'no reported total'
+         END reason
+  FROM feed_pages) WHERE reason IS NOT NULL
+"""

@@ -223,3 +223,9 @@ def test_catalog_from_pages_and_completeness_brute_force(spark, request, folder)
         assert row.distinct_entries == len(ids)
         assert row.entry_occurrences == sum(s["bodies"].values())
         assert row.complete == (s["total"] is not None and len(ids) >= s["total"])
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_feed_quarantine_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(rp.feed_quarantine_job(spark, tables_dir), duck_for(tables_dir).execute(rp.FEED_QUARANTINE_SQL))

@@ -80,18 +80,26 @@ def error_code_counts(transfer_event: DataFrame) -> DataFrame:
 
 
 def late_arrivals(transfer_event: DataFrame, threshold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Per arrival day: events, late events, greatest lag, and outcomes that beat their start."""
+    """Per arrival day: events, late events, greatest lag, and outcomes that beat their start.
+
+    Identical deliveries are first collapsed with a count (map-side), so the per-transfer window
+    that finds each transfer's first outcome only sees distinct arrivals.
+    """
+    arrivals = transfer_event.groupBy("uuid", "job_id", "seq", "event_time", "received_at").agg(
+        F.count(F.lit(1)).alias("_n"))
     lag = seconds_between(F.col("event_time"), F.col("received_at"))
     transfer = Window.partitionBy("uuid", "job_id")
     first_outcome = F.min(F.when(F.col("seq") == 2, F.col("received_at"))).over(transfer)
-    flagged = transfer_event.select(
-        F.to_date("received_at").alias("day"), lag.alias("_lag"),
+    flagged = arrivals.select(
+        F.to_date("received_at").alias("day"), lag.alias("_lag"), "_n",
         ((F.col("seq") == 1) & (first_outcome < F.col("received_at"))).alias("_ooo"))
     return flagged.groupBy("day").agg(
-        F.count(F.lit(1)).alias("events"),
-        _count_if(F.col("_lag") > threshold.total_seconds()).alias("late_events"),
+        F.sum("_n").cast("bigint").alias("events"),
+        F.coalesce(F.sum(F.when(F.col("_lag") > threshold.total_seconds(), F.col("_n"))), F.lit(0))
+        .cast("bigint").alias("late_events"),
         F.floor(F.max("_lag")).cast("bigint").alias("max_lag_seconds"),
-        _count_if(F.coalesce(F.col("_ooo"), F.lit(False))).alias("out_of_order"))
+        F.coalesce(F.sum(F.when(F.coalesce(F.col("_ooo"), F.lit(False)), F.col("_n"))), F.lit(0))
+        .cast("bigint").alias("out_of_order"))
 
 
 def transfer_durations(transfer_event: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from granary import schemas
 from granary.functions.ordinals import dense_ids
 from granary.operators.reports import normalize_status
+from granary.session import shared_root
 from granary.sources.csv_files import csv_cells
 
 
@@ -62,6 +63,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, df in tables.items():
         key = schemas.KEYS[name]
+        df = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.TABLES[name].fields])
         dup = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                .filter(F.col("_n") > 1)
                .select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("row_key"),
@@ -78,7 +81,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             if table == name:
                 checks.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*members),
                                      F.struct(F.lit("enum").alias("rule"), F.lit(col).alias("column_name"))))
-        broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+        broken = F.filter(F.array(*checks), lambda x: x.isNotNull()) if checks else F.array()
         rows = (df.select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("_v"))
                 .select(F.lit(name).alias("table_name"), "row_key", "_v.rule", "_v.column_name"))
         out.append(rows)
@@ -232,7 +235,9 @@ def csv_changes(upsert_files: DataFrame, table_name: str) -> tuple[DataFrame, Da
     schema = schemas.TABLES[table_name]
     key = schemas.KEYS[table_name]
     files = upsert_files.filter(F.col("target_table") == table_name)
-    cells = csv_cells(files).join(files.select("file_name", "uploaded_at"), "file_name")
+    # Parsed once and checkpointed: the cells feed the file checks, the keys and the values.
+    shared_root(upsert_files.sparkSession)
+    cells = csv_cells(files).join(files.select("file_name", "uploaded_at"), "file_name").checkpoint()
     types = F.create_map(*[x for f in schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
     ok_cell = F.lit(False)
     for f in schema.fields:

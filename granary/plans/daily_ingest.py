@@ -19,7 +19,7 @@ from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS
 from granary.functions.links import DEFAULT_BASE_URL
 from granary.operators import lifecycle as lc
 from granary.operators.reports import apply_validation
-from granary.operators.tables import write_table
+from granary.operators.tables import refuse_violations, write_table
 from granary.operators.selection import ts_lit
 from granary.operators.transfer import fetch_payloads, publish_payloads, write_manifest
 from granary.plans.download_plan import plan_rows
@@ -74,6 +74,7 @@ def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, j
                           f"{output_root}/plan")
     registered = lc.register_granules(plan, first_id)
     lc.refuse_known_uuids(registered, granule)
+    refuse_violations({"granule": registered, "job": new_jobs})
     staging = scratch_path(spark, "staging")
     fetched = write_manifest(fetch_payloads(plan, staging, partitions, **fetch_options), f"{output_root}/fetched")
     staged = fetched.filter(F.col("status") == "SUCCESS").select("uuid", "staged_path",

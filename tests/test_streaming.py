@@ -133,3 +133,17 @@ def test_stream_jobs_match_sql(spark, sf_dir, duck):
 def reports_sql():
     from granary.plans.reports import JOB_PROGRESS_SQL
     return JOB_PROGRESS_SQL
+
+
+def test_transfer_status_stream_merges_into_ledger(spark, small_dir):
+    from granary.operators.lifecycle import apply_transfers
+    landing, files = _split_table(small_dir, "transfer_event", "received_at", 2)
+    _release(files, 2)
+    root = tempfile.mkdtemp(prefix="granary-ledger-")
+    granule = read_table(spark, small_dir, "granule")
+    transfers.transfer_status_stream(spark, table_stream(spark, landing, "transfer_event", 1), f"{root}/u",
+                                     f"{root}/cp", ledger=granule, ledger_root=f"{root}/ledger")
+    last = max(int(n.split("=")[1]) for n in os.listdir(f"{root}/ledger") if n.startswith("batch="))
+    merged = spark.read.parquet(f"{root}/ledger/batch={last}")
+    expected = apply_transfers(granule, read_table(spark, small_dir, "transfer_event"))
+    assert _rows(merged.select(*expected.columns)) == _rows(expected)

@@ -15,6 +15,7 @@ from granary.operators import lifecycle as lc
 from granary.operators import tables as tb
 from granary.plans import table_jobs as tj
 from granary.sources.csv_files import csv_scan_job, parse_csv_document
+from granary.sources.tables import read_table, table_path
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -101,8 +102,6 @@ def test_failure_summary_is_cut_to_512_characters(spark):
 
 
 def test_append_logs_ids_and_rerun(spark, sf_dir):
-    job_log = lc.read_table(spark, sf_dir, "job_log") if hasattr(lc, "read_table") else None
-    from granary.sources.tables import read_table
     job_log = read_table(spark, sf_dir, "job_log")
     events = read_table(spark, sf_dir, "transfer_event")
     rows = lc.append_logs(events, job_log)
@@ -140,8 +139,6 @@ def test_constraint_rules_on_hand_rows(spark):
 
 
 def test_write_refuses_own_input(spark, sf_dir):
-    granule = lc.__dict__.get("read_table") or None
-    from granary.sources.tables import read_table, table_path
     df = read_table(spark, sf_dir, "granule")
     with pytest.raises(ValueError):
         tb.write_table(df, table_path(sf_dir, "granule"))
@@ -160,7 +157,7 @@ def test_csv_scan_matches_python_reader(spark, sf_dir):
 
 def test_csv_parsing_edges():
     # made-up CSV text for the test
-    text = '﻿uuid,title\r\n"a","x, ""quoted""\r\nline"\r\nb,\r\n'
+    text = '\ufeffuuid,title\r\n"a","x, ""quoted""\r\nline"\r\nb,\r\n'
     header, rows = parse_csv_document(text)
     assert header == ["uuid", "title"]
     assert rows == [["a", 'x, "quoted"\r\nline'], ["b", ""]]
@@ -193,7 +190,6 @@ def test_csv_upsert_last_row_wins_and_bad_file_changes_nothing(spark):
 
 
 def test_csv_upsert_brute_force(spark, sf_dir):
-    from granary.sources.tables import read_table
     merged = tj.csv_upsert_job(spark, sf_dir).collect()
     granule = pq.read_table(os.path.join(sf_dir, "granule.parquet")).to_pylist()
     files = sorted((f for f in pq.read_table(os.path.join(sf_dir, "upsert_files.parquet")).to_pylist()
@@ -266,3 +262,21 @@ def test_written_output_reads_back(spark, sf_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="granary-out-"), "job")
     written = tj.fail_stale_jobs_job(spark, sf_dir, output=out)
     assert written.count() == tj.fail_stale_jobs_job(spark, sf_dir).count()
+
+
+def test_ledger_scan_checks_declared_schema(spark, sf_dir):
+    from granary.sources.tables import ledger_scan
+    df = ledger_scan(spark, table_path(sf_dir, "granule"))
+    assert df.schema == schemas.GRANULE
+    bad = os.path.join(tempfile.mkdtemp(prefix="granary-bad-"), "granule")
+    spark.range(3).withColumnRenamed("id", "uuid").write.parquet(bad)
+    with pytest.raises(ValueError):
+        ledger_scan(spark, bad)
+
+
+def test_refuse_violations_blocks_bad_batch(spark):
+    bad = _granule(spark, [("a", None, None, None, None, False, 1, None, "SUCCESS")])
+    with pytest.raises(ValueError):
+        tb.refuse_violations({"granule": bad})
+    good = _granule(spark, [("b", "t", None, None, None, False, 1, None, "SUCCESS")])
+    tb.refuse_violations({"granule": good})

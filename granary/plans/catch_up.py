@@ -71,9 +71,11 @@ def catch_up_closed_form(products: DataFrame, granule: DataFrame, first_today, l
               .when(F.lit(allow_repeat), "repeat"))
     reasoned = (placed.join(flags, "uuid", "left").withColumn("reason", reason)
                 .filter(F.col("reason").isNotNull()))
+    # The (run, day, minute) offsets are broadcast only while their bound is small.
+    bound = ((hi - lo).days + 1) * (lookback_days + 1) * 1440
     positioned = ordered_position(
         reasoned, ["today", "date_handled"], [F.col("ingestion_date"), F.col("uuid")],
-        bucket=F.date_trunc("minute", F.col("ingestion_date")), broadcast_offsets=True)
+        bucket=F.date_trunc("minute", F.col("ingestion_date")), broadcast_offsets=bound <= 500_000)
     return positioned.select("today", "uuid", "date_handled", F.col("run_order").cast("int").alias("run_order"),
                              "position", "reason")
 

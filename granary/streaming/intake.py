@@ -78,36 +78,13 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def page_occurrences(pages: DataFrame) -> DataFrame:
-    """Every entry occurrence of the good pages that state a total, with its catalogue fields."""
-    good = feed.good_pages(pages).filter(F.col("total").isNotNull())
-    flat = feed.flatten_entries(good, ["search_id", "platform_name", "processing_level", "page_start",
-                                       "fetched_at"])
-    return flat.filter(F.col("_e.id").isNotNull()).select(
-        "search_id", F.col("_e.id").alias("uuid"), "page_start", "fetched_at",
-        F.col("position").cast("int").alias("position"), F.col("_e.title").alias("title"),
-        F.try_element_at(feed.named_values(F.col("_e.str"), "filename"), F.lit(1)).alias("filename"),
-        F.col("platform_name").alias("platform"), "processing_level",
-        feed.iso_utc(F.try_element_at(feed.named_values(F.col("_e.date"), "ingestiondate"), F.lit(1)))
-        .alias("ingestion_date"))
-
-
-def first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Per (search, product): the occurrence on the smallest page, earliest fetch, first place."""
-    first = F.min(F.struct("page_start", "fetched_at", "position", "title", "filename", "platform",
-                           "processing_level", "ingestion_date")).alias("_f")
-    return occurrences.groupBy("search_id", "uuid").agg(first).select(
-        "search_id", "uuid", "_f.title", "_f.filename", "_f.platform", "_f.processing_level",
-        "_f.ingestion_date")
-
-
 def feed_pages_stream(spark: SparkSession, pages: DataFrame, occurrences_sink: str, quarantine_sink: str,
                       checkpoint: str) -> None:
     """Append entry occurrences and quarantined pages of each micro-batch of saved pages."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(page_occurrences(batch), occurrences_sink, batch_id)
+        write_batch(feed.page_occurrences(batch), occurrences_sink, batch_id)
         write_batch(feed.quarantine(batch), quarantine_sink, batch_id)
         batch.unpersist()
 
@@ -116,7 +93,7 @@ def feed_pages_stream(spark: SparkSession, pages: DataFrame, occurrences_sink: s
 
 def read_feed_catalog(spark: SparkSession, occurrences_sink: str) -> DataFrame:
     """The catalogue rows of every page the stream has seen, whatever order they arrived in."""
-    return first_occurrences(read_sink(spark, occurrences_sink, OCCURRENCE_SCHEMA))
+    return feed.first_occurrences(read_sink(spark, occurrences_sink, OCCURRENCE_SCHEMA))
 
 
 def stream_feed_pages_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

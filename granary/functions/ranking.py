@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def minute_bucket(ts: Column) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a zone-less timestamp: a bucket that rises with time."""
+    return F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def ordered_position(df: DataFrame, group: list[str], order: list[Column], bucket: Column,
                      name: str = "position", limit: int | None = None,
                      broadcast_offsets: bool = False) -> DataFrame:

@@ -30,12 +30,17 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, wall-clock times without a zone (no DST shifts)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def hours_between(start: Column, end: Column) -> Column:
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 3.6e9
+    return micros_between(start, end) / 3.6e9
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 1e6
+    return micros_between(start, end) / 1e6
 
 
 # --- transfers ----------------------------------------------------------------------------------
@@ -219,8 +224,7 @@ def job_summary(job: DataFrame, granule: DataFrame, transfer_event: DataFrame,
         _count_if(F.col("errored") & ~F.col("succeeded")).alias("failed"))
     errors = (job_log.filter((F.col("log_level") == "ERROR") & F.col("job_id").isNotNull())
               .groupBy(F.col("job_id").alias("id")).agg(F.count(F.lit(1)).alias("errors_logged")))
-    duration = ((F.unix_micros(F.col("end_time").cast("timestamp"))
-                 - F.unix_micros(F.col("start_time").cast("timestamp"))) / 6e7)
+    duration = micros_between(F.col("start_time"), F.col("end_time")) / 6e7
     out = (job.select("id", "date_handled", "status", duration.alias("duration_minutes"))
            .join(registered, "id", "left").join(transfers, "id", "left").join(errors, "id", "left"))
     zero = F.lit(0).cast("bigint")

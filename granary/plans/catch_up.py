@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS, as_date
-from granary.functions.ranking import ordered_position
+from granary.functions.ranking import minute_bucket, ordered_position
 from granary.functions.tiles import DEFAULT_TILE_RULE
 from granary.operators import selection
 from granary.plans.download_plan import plan_rows
@@ -75,7 +75,7 @@ def catch_up_closed_form(products: DataFrame, granule: DataFrame, first_today, l
     bound = ((hi - lo).days + 1) * (lookback_days + 1) * 1440
     positioned = ordered_position(
         reasoned, ["today", "date_handled"], [F.col("ingestion_date"), F.col("uuid")],
-        bucket=F.date_trunc("minute", F.col("ingestion_date")), broadcast_offsets=bound <= 500_000)
+        bucket=minute_bucket(F.col("ingestion_date")), broadcast_offsets=bound <= 500_000)
     return positioned.select("today", "uuid", "date_handled", F.col("run_order").cast("int").alias("run_order"),
                              "position", "reason")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS, run_days
 from granary.functions.links import DEFAULT_BASE_URL, download_url
-from granary.functions.ranking import ordered_position
+from granary.functions.ranking import minute_bucket, ordered_position
 from granary.functions.tiles import DEFAULT_TILE_RULE
 from granary.operators import selection
 from granary.sources.tables import read_table
@@ -58,7 +58,7 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
     # At most (days in the calendar) x 1440 buckets exist, so their offsets are broadcast.
     positioned = ordered_position(
         reasoned, ["date_handled"], [F.col("ingestion_date"), F.col("uuid")],
-        bucket=F.date_trunc("minute", F.col("ingestion_date")), limit=max_downloads,
+        bucket=minute_bucket(F.col("ingestion_date")), limit=max_downloads,
         broadcast_offsets=True)
     return positioned.select(
         "date_handled", F.col("run_order").cast("int").alias("run_order"), "position", "uuid",

@@ -229,3 +229,14 @@ def test_catalog_from_pages_and_completeness_brute_force(spark, request, folder)
 def test_feed_quarantine_matches_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(rp.feed_quarantine_job(spark, tables_dir), duck_for(tables_dir).execute(rp.FEED_QUARANTINE_SQL))
+
+
+def test_reports_do_not_depend_on_session_time_zone(spark, sf_dir, duck):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(rp.job_summary_job(spark, sf_dir), duck.execute(rp.JOB_SUMMARY_SQL))
+        assert_same_rows(rp.late_arrivals_job(spark, sf_dir), duck.execute(rp.LATE_ARRIVALS_SQL))
+        from granary.plans import download_plan as dp
+        assert_same_rows(dp.download_plan_job(spark, sf_dir), duck.execute(dp.DOWNLOAD_PLAN_SQL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

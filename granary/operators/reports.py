@@ -125,15 +125,25 @@ def transfer_duration_quantiles(transfer_event: DataFrame, accuracy: int = 10000
 
 
 def transfer_attempts(transfer_event: DataFrame) -> DataFrame:
-    """Per product: attempts, failed attempts, first event and success, last status, error codes."""
-    last = F.max(F.struct("job_id", "seq", "status"))
-    return transfer_event.groupBy("uuid").agg(
-        F.countDistinct("job_id").alias("attempts"),
-        F.countDistinct(F.when(F.col("status") == "ERROR", F.col("job_id"))).alias("failed_attempts"),
-        F.min("event_time").alias("first_event_at"),
-        F.min(F.when(F.col("status") == "SUCCESS", F.col("event_time"))).alias("first_success_at"),
+    """Per product: attempts, failed attempts, first event and success, last status, error codes.
+
+    Two plain aggregations, per (uuid, job) and then per uuid, instead of several distinct
+    aggregates (which would copy every row once per distinct column).
+    """
+    per_attempt = transfer_event.groupBy("uuid", "job_id").agg(
+        F.bool_or(F.col("status") == "ERROR").alias("_failed"),
+        F.min("event_time").alias("_first"),
+        F.min(F.when(F.col("status") == "SUCCESS", F.col("event_time"))).alias("_first_ok"),
+        F.max(F.struct("seq", "status")).alias("_last"),
+        F.collect_set("error_code").alias("_codes"))
+    last = F.max(F.struct(F.col("job_id"), F.col("_last.seq").alias("seq"), F.col("_last.status").alias("status")))
+    return per_attempt.groupBy("uuid").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        _count_if(F.col("_failed")).alias("failed_attempts"),
+        F.min("_first").alias("first_event_at"),
+        F.min("_first_ok").alias("first_success_at"),
         last.status.alias("last_status"),
-        F.array_sort(F.collect_set("error_code")).alias("error_codes"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_codes")))).alias("error_codes"))
 
 
 def daily_transfer_volume(transfer_event: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from granary.operators import reports as r
 from granary.plans import reports as rp

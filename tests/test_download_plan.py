@@ -119,3 +119,19 @@ def test_catch_up_closed_form_equals_run_by_run(spark, small_dir):
     assert sorted(closed.collect()) == sorted(looped.select(*cu.OUTPUT).collect())
     capped = cu.catch_up_runs(spark, products, granule, "2025-03-10", "2025-03-12", max_downloads=2).collect()
     assert capped and max(r.position for r in capped) <= 2
+
+
+def test_smoke_and_repeat_scenarios(spark, sf_dir):
+    from granary.sources.tables import read_table
+    products, granule = read_table(spark, sf_dir, "products"), read_table(spark, sf_dir, "granule")
+    smoke = dp.download_plan(products, granule, "2025-03-24", days_gap=10, lookback_days=0,
+                             max_downloads=100).collect()
+    assert smoke and len(smoke) <= 100
+    assert {(r.date_handled, r.run_order) for r in smoke} == {(dt.date(2025, 3, 14), 0)}
+    assert sorted(r.position for r in smoke) == list(range(1, len(smoke) + 1))
+    repeat = dp.download_plan(products, granule, "2025-03-24", days_gap=10, lookback_days=0,
+                              allow_repeat=True, max_downloads=1000).collect()
+    reasons = {r.reason for r in repeat}
+    assert "repeat" in reasons and len(repeat) <= 1000 and len(repeat) >= len(smoke)
+    uncapped = dp.download_plan(products, granule, "2025-03-24", days_gap=10, lookback_days=0).count()
+    assert len(smoke) == min(100, uncapped)

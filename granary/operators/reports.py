@@ -275,13 +275,14 @@ def orphan_rows(granule: DataFrame, job_log: DataFrame, job: DataFrame) -> DataF
 
 def catalog_coverage(products: DataFrame, granule: DataFrame) -> DataFrame:
     """Per ingestion day: products listed, qualifying, registered in the ledger, and done."""
-    latest = selection.latest_listing(
-        products, ["filename", "platform", "processing_level", "ingestion_date"])
+    # Only the ingestion time and the qualifying flag of each listing travel to the aggregation.
+    listings = products.select("uuid", "listed_at", "ingestion_date",
+                               F.coalesce(selection.qualifies(), F.lit(False)).alias("_q"))
+    latest = selection.latest_listing(listings, ["ingestion_date", "_q"])
     flags = granule.groupBy("uuid").agg(
         F.bool_or(F.col("download_status").isin("SUCCESS", "ARCHIVED")).alias("_done"))
-    q = F.coalesce(selection.qualifies(), F.lit(False))
     joined = (latest.filter(F.col("ingestion_date").isNotNull())
-              .join(flags, "uuid", "left").withColumn("_q", q))
+              .join(flags, "uuid", "left"))
     return joined.groupBy(F.to_date("ingestion_date").alias("day")).agg(
         F.count(F.lit(1)).alias("listed"),
         _count_if(F.col("_q")).alias("qualifying"),
@@ -329,15 +330,15 @@ def tile_listing_counts(products: DataFrame) -> DataFrame:
 def missed_by_backfill(products: DataFrame, granule: DataFrame, days_gap: int = 3,
                        lookback_days: int = 15) -> DataFrame:
     """Qualifying products first listed after the last scheduled run that covers their day."""
-    cols = ["filename", "platform", "processing_level", "ingestion_date"]
-    latest = F.max(F.when(F.col("ingestion_date").isNotNull(), F.struct("listed_at", *cols)))
+    # The latest listing with an ingestion time decides; only its time and flag are carried.
+    q = F.coalesce(selection.qualifies(), F.lit(False))
+    latest = F.max(F.when(F.col("ingestion_date").isNotNull(),
+                          F.struct("listed_at", q.alias("_q"), "ingestion_date")))
     per = products.groupBy("uuid").agg(latest.alias("_l"), F.min("listed_at").alias("first_listed_at"))
-    flat = per.filter(F.col("_l").isNotNull()).select(
-        "uuid", "first_listed_at", *[F.col(f"_l.{c}").alias(c) for c in cols])
+    flat = per.filter(F.col("_l._q")).select("uuid", "first_listed_at", F.col("_l.ingestion_date").alias("ingestion_date"))
     day = F.to_date("ingestion_date")
     late = F.datediff(F.to_date("first_listed_at"), day)
-    missed = flat.filter(F.coalesce(selection.qualifies(), F.lit(False))
-                         & (late > days_gap + lookback_days))
+    missed = flat.filter(late > days_gap + lookback_days)
     known = granule.select("uuid").distinct().withColumn("registered", F.lit(True))
     return missed.join(known, "uuid", "left").select(
         "uuid", "ingestion_date", "first_listed_at", late.cast("int").alias("days_late"),

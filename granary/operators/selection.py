@@ -85,6 +85,21 @@ def latest_listing(products: DataFrame, columns: list[str] | None = None) -> Dat
                     F.col("_latest.listed_at").alias("listed_at")))
 
 
+def latest_if(products: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """One row per uuid whose latest listing meets ``condition``, with ``columns`` of it.
+
+    Exact and cheaper than filtering ``latest_listing``: a listing that fails the row condition
+    carries only its time and a false flag into the shuffle, because if it is the latest the
+    product is left out whatever its other fields hold.
+    """
+    ok = F.coalesce(condition, F.lit(False))
+    best = F.max(F.struct(F.col("listed_at"), ok.alias("_ok"),
+                          *[F.when(ok, F.col(c)).alias(c) for c in columns])).alias("_latest")
+    return (products.groupBy("uuid").agg(best).filter(F.col("_latest._ok"))
+            .select("uuid", *[F.col(f"_latest.{c}").alias(c) for c in columns],
+                    F.col("_latest.listed_at").alias("listed_at")))
+
+
 def new_granules(products: DataFrame, granule: DataFrame) -> DataFrame:
     """Products no ledger row has recorded, each once, as its latest listing."""
     latest = latest_listing(products, ["title", "ingestion_date"])
@@ -112,9 +127,12 @@ def with_reason(products: DataFrame, granule: DataFrame, retry_statuses=RETRY_ST
 
 def download_candidates(products: DataFrame, granule: DataFrame, retry_statuses=RETRY_STATUSES,
                         allow_repeat: bool = False) -> DataFrame:
-    """Each listed product that is new, failed in the ledger, or any under ``allow_repeat``."""
-    latest = latest_listing(products, ["ingestion_date"])
-    return with_reason(latest, granule, retry_statuses, allow_repeat).select("uuid", "reason")
+    """Each listed product that is new, failed in the ledger, or any under ``allow_repeat``.
+
+    The reason depends on the ledger alone, so only the distinct uuids of the listings are used.
+    """
+    listed = products.select("uuid").distinct()
+    return with_reason(listed, granule, retry_statuses, allow_repeat).select("uuid", "reason")
 
 
 def candidate_days(ts: Column) -> tuple[Column, Column]:

@@ -47,10 +47,9 @@ def catch_up_closed_form(products: DataFrame, granule: DataFrame, first_today, l
                          rule: list[str] | None = DEFAULT_TILE_RULE) -> DataFrame:
     """All runs of the range without a cap, as one query."""
     lo, hi = as_date(first_today), as_date(last_today)
-    latest = selection.latest_listing(
-        products, ["title", "filename", "platform", "processing_level", "ingestion_date"])
-    eligible = latest.filter(selection.qualifies(platform, processing_level, rule)
-                             & F.col("ingestion_date").isNotNull())
+    eligible = selection.latest_if(
+        products, selection.qualifies(platform, processing_level, rule) & F.col("ingestion_date").isNotNull(),
+        ["title", "ingestion_date"])
     day, previous = selection.candidate_days(F.col("ingestion_date"))
     first_run = F.greatest(F.date_add(F.coalesce(previous, day), days_gap), F.lit(lo))
     last_run = F.least(F.date_add(day, days_gap + lookback_days), F.lit(hi))

@@ -47,11 +47,12 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
     days = run_days(today, days_gap, lookback_days)
     first = min(d for d, _ in days)
     last = max(d for d, _ in days) + dt.timedelta(days=1)
-    latest = products if deduplicated else selection.latest_listing(
-        products, ["title", "filename", "platform", "processing_level", "ingestion_date"])
-    eligible = latest.filter(
-        selection.qualifies(platform, processing_level, rule)
-        & F.col("ingestion_date").between(selection.ts_lit(first), selection.ts_lit(last)))
+    row_ok = (selection.qualifies(platform, processing_level, rule)
+              & F.col("ingestion_date").between(selection.ts_lit(first), selection.ts_lit(last)))
+    if deduplicated:
+        eligible = products.filter(row_ok)
+    else:
+        eligible = selection.latest_if(products, row_ok, ["title", "ingestion_date"])
     placed = selection.claim_day(eligible, days)
     reasoned = selection.with_reason(placed, granule, retry_statuses, allow_repeat)
     # Ordered by ingestion time then uuid; minute buckets keep one busy day spread over tasks.

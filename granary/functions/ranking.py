@@ -9,6 +9,7 @@ bucket and shifted by the offset. Only the small table of bucket counts is windo
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +24,19 @@ def ordered_position(df: DataFrame, group: list[str], order: list[Column], bucke
                      broadcast_offsets: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its ``group`` by ``order``.
 
-    ``bucket`` must never decrease along ``order`` within a group and must not be null.
+    ``bucket`` must never decrease along ``order`` within a group. Rows with a null group or
+    bucket get no position and are left out.
     With ``limit``, only rows at position ``<= limit`` are kept, and buckets that start past the
     limit are dropped before any row is numbered. ``broadcast_offsets`` may be set by a caller
     that knows the number of (group, bucket) pairs is small.
     """
+    # The rows are persisted (memory, then disk) so that the counts and the numbering read them
+    # once; they are the rows being ranked, small beside the tables they were selected from.
     keyed = df.withColumn("_bucket", bucket)
+    present = F.col("_bucket").isNotNull()
+    for column in group:
+        present = present & F.col(column).isNotNull()
+    keyed = keyed.filter(present).persist(StorageLevel.MEMORY_AND_DISK)
     counts = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_bucket",

@@ -25,9 +25,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="granary-test-checkpoints-")
+    warehouse = tempfile.mkdtemp(prefix="granary-test-warehouse-")
     session = build_session("local[*]", "granary-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": checkpoints,
+        "spark.sql.warehouse.dir": warehouse,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")

@@ -157,17 +157,24 @@ def append_logs_stream(spark: SparkSession, events: DataFrame, job_log: DataFram
     """
     base = next_id(job_log)
     log_schema = schemas.JOB_LOG
+    # The greatest id written by each batch is kept in a one-row-per-batch side table, so a new
+    # batch finds where to continue without scanning the log.
+    tops = f"{log_sink.rstrip('/')}-last-ids"
+    tops_schema = T.StructType([T.StructField("top", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = event_log_rows(batch).withColumn("log_day", F.to_date("logged_at")).persist()
         earlier = read_sink(spark, log_sink, T.StructType(log_schema.fields + [T.StructField("log_day", T.DateType())]),
                             before_batch=batch_id)
-        top = earlier.agg(F.max("id")).first()[0]
+        top = read_sink(spark, tops, tops_schema, before_batch=batch_id).agg(F.max("top")).first()[0]
         start = max(base, (top or 0) + 1)
         same_days = earlier.join(rows.select("log_day").distinct(), "log_day", "left_semi")
         fresh = rows.join(same_days.select("summary"), "summary", "left_anti")
         numbered = dense_ids(fresh, start).select(*log_schema.fieldNames(), "log_day")
         write_batch(numbered, log_sink, batch_id, partition_by=["log_day"])
+        written = numbered.agg(F.max("id").alias("top")).first()[0]
+        write_batch(spark.createDataFrame([(written if written is not None else start - 1,)], tops_schema),
+                    tops, batch_id)
         rows.unpersist()
 
     run_until_caught_up(events, handle, checkpoint)

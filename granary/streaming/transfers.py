@@ -8,9 +8,11 @@ appended to an update log, and the latest row per key is the current answer.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from granary import schemas
 from granary.functions.ordinals import dense_ids
@@ -96,10 +98,6 @@ def stream_transfer_status_job(spark: SparkSession, tables_dir: str, root: str |
     return read_transfer_status(spark, f"{root}/updates")
 
 
-TRANSFER_SCHEMA = T.StructType([
-    T.StructField("job_id", T.LongType()), T.StructField("uuid", T.StringType()),
-    T.StructField("succeeded", T.BooleanType()), T.StructField("errored", T.BooleanType()),
-])
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("job_id", T.LongType()), T.StructField("started", T.LongType()),
     T.StructField("completed", T.LongType()), T.StructField("failed", T.LongType()),
@@ -108,31 +106,55 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
-def progress_of(transfers: DataFrame) -> DataFrame:
-    """Job progress counts from one row per transfer."""
-    counts = transfers.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("started"),
-        F.count(F.when(F.col("succeeded"), F.lit(1))).alias("completed"),
-        F.count(F.when(F.col("errored") & ~F.col("succeeded"), F.lit(1))).alias("failed"))
-    return progress_columns(counts)
+PROGRESS_CHANGE_SCHEMA = T.StructType([
+    T.StructField("job_id", T.LongType()), T.StructField("d_started", T.LongType()),
+    T.StructField("d_completed", T.LongType()), T.StructField("d_failed", T.LongType()),
+])
+TRANSFER_STATE_SCHEMA = T.StructType([
+    T.StructField("succeeded", T.BooleanType()), T.StructField("errored", T.BooleanType()),
+])
+
+
+def _progress_changes(key, batches, state):
+    """For one transfer (job_id, uuid): fold its new events into its state and emit how the job's
+    started, completed and failed counts change."""
+    seen = state.exists
+    succeeded, errored = state.get if seen else (False, False)
+    before_completed = int(seen and succeeded)
+    before_failed = int(seen and errored and not succeeded)
+    for pdf in batches:
+        succeeded = succeeded or bool((pdf["status"] == "SUCCESS").any())
+        errored = errored or bool((pdf["status"] == "ERROR").any())
+    state.update((succeeded, errored))
+    yield pd.DataFrame({"job_id": [key[0]], "d_started": [0 if seen else 1],
+                        "d_completed": [int(succeeded) - before_completed],
+                        "d_failed": [int(errored and not succeeded) - before_failed]})
 
 
 def job_progress_stream(spark: SparkSession, events: DataFrame, root: str) -> None:
-    """Keep per-transfer outcomes in streaming state; after each batch, append the new progress
-    of every job the batch touched to ``root/progress``."""
-    per_transfer = events.groupBy("job_id", "uuid").agg(
-        F.bool_or(F.col("status") == "SUCCESS").alias("succeeded"),
-        F.bool_or(F.col("status") == "ERROR").alias("errored"))
+    """Keep each transfer's outcome in streaming state and append, after every micro-batch, the
+    new progress of the jobs it touched to ``root/progress``.
+
+    Each batch does work in proportion to its own events and the jobs they touch: the state step
+    emits only count changes, and the previous counts of the touched jobs come from the progress
+    log, which holds one row per job and batch that changed it.
+    """
+    changes = (events.select("job_id", "uuid", "status").groupBy("job_id", "uuid")
+               .applyInPandasWithState(_progress_changes, PROGRESS_CHANGE_SCHEMA, TRANSFER_STATE_SCHEMA,
+                                       "append", GroupStateTimeout.NoTimeout))
+    cols = [f.name for f in PROGRESS_SCHEMA.fields if f.name != "job_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/transfers", batch_id)
-        touched = batch.select("job_id").distinct()
-        transfers = latest_per_key(read_sink(spark, f"{root}/transfers", TRANSFER_SCHEMA)
-                                   .join(touched, "job_id", "left_semi"),
-                                   ["job_id", "uuid"], ["succeeded", "errored"])
-        write_batch(progress_of(transfers), f"{root}/progress", batch_id)
-
-    run_until_caught_up(per_transfer, handle, f"{root}/checkpoint", output_mode="update")
+        delta = batch.groupBy("job_id").agg(*[F.sum(f"d_{c}").alias(f"d_{c}")
+                                              for c in ("started", "completed", "failed")])
+        earlier = read_sink(spark, f"{root}/progress", PROGRESS_SCHEMA, before_batch=batch_id)
+        previous = latest_per_key(earlier.join(delta.select("job_id"), "job_id", "left_semi"), ["job_id"], cols)
+        merged = delta.join(previous, "job_id", "left").select(
+            "job_id", *[(F.coalesce(F.col(c), F.lit(0)) + F.col(f"d_{c}")).alias(c)
+                        for c in ("started", "completed", "failed")])
+        write_batch(progress_columns(merged), f"{root}/progress", batch_id)
+
+    run_until_caught_up(changes, handle, f"{root}/checkpoint")
 
 
 def read_job_progress(spark: SparkSession, root: str) -> DataFrame:

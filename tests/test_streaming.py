@@ -86,13 +86,17 @@ def test_transfer_status_stream_equals_batch(spark, request, folder):
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
-def test_job_progress_stream_equals_batch(spark, sf_dir):
-    landing, files = _split_table(sf_dir, "transfer_event", "received_at", 3)
-    _release(files, 3)
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_job_progress_stream_equals_batch_across_restart(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    landing, files = _split_table(tables_dir, "transfer_event", "received_at", 4)
     root = tempfile.mkdtemp(prefix="granary-progress-")
+    _release(files, 2)
+    transfers.job_progress_stream(spark, table_stream(spark, landing, "transfer_event", 1), root)
+    _release(files, 4)
     transfers.job_progress_stream(spark, table_stream(spark, landing, "transfer_event", 1), root)
     got = transfers.read_job_progress(spark, root)
-    expected = reports.job_progress(read_table(spark, sf_dir, "transfer_event"))
+    expected = reports.job_progress(read_table(spark, tables_dir, "transfer_event"))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 

@@ -1,16 +1,18 @@
 """Streaming catalogue intake: new products as listings arrive, and catalogue rows as search
 pages are saved.
 
-Both keep their whole history in their sinks rather than in bounded streaming state, so a
-product relisted months later is still recognised, and both fold their sinks into the same
-result the batch jobs give over the whole table.
+New products are remembered in streaming state without a watermark, so a product relisted
+months later is still recognised; page intake appends every entry occurrence and folds its sink
+into the same result the batch job gives over the whole table.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from granary.operators import selection
 from granary.session import scratch_path
@@ -38,16 +40,35 @@ def earliest_new_listings(listings: DataFrame, granule: DataFrame) -> DataFrame:
     return per.join(granule.select("uuid"), "uuid", "left_anti").select(*NEW_GRANULE_COLUMNS)
 
 
+SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _first_listing(key, batches, state):
+    """Emit a product's earliest listing of this micro-batch the first time the product is seen."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield rows.sort_values("listed_at", kind="stable").head(1)[NEW_GRANULE_COLUMNS]
+
+
 def new_granules_stream(spark: SparkSession, listings: DataFrame, granule: DataFrame, sink: str,
                         checkpoint: str) -> None:
-    """Append each new product to ``sink`` once, as listings stream in (in listing order)."""
+    """Append each new product to ``sink`` once, as listings stream in (in listing order).
+
+    Qualifying listings of products without a ledger row are keyed by uuid; the streaming state
+    remembers every uuid already emitted, so a relisting any time later gives nothing, and each
+    micro-batch only touches the state of its own uuids.
+    """
+    ok = listings.filter(selection.qualifies() & F.col("ingestion_date").isNotNull())
+    unknown = ok.join(granule.select("uuid"), "uuid", "left_anti").select(*NEW_GRANULE_COLUMNS)
+    first = unknown.groupBy("uuid").applyInPandasWithState(
+        _first_listing, NEW_GRANULE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        found = earliest_new_listings(batch, granule)
-        seen = read_sink(spark, sink, NEW_GRANULE_SCHEMA, before_batch=batch_id).select("uuid")
-        write_batch(found.join(seen, "uuid", "left_anti"), sink, batch_id)
+        write_batch(batch, sink, batch_id)
 
-    run_until_caught_up(listings, handle, checkpoint)
+    run_until_caught_up(first, handle, checkpoint)
 
 
 def read_new_granules(spark: SparkSession, sink: str) -> DataFrame:

@@ -175,7 +175,7 @@ def append_logs_stream(spark: SparkSession, events: DataFrame, job_log: DataFram
     """Append one log row per distinct event to ``log_sink`` (partitioned by day), never twice.
 
     Ids continue above every existing log id and every id the stream has written before.
-    Events already logged, in this batch's days, are recognised by their summary.
+    Events already logged are recognised by their key in the streaming state.
     """
     base = next_id(job_log)
     log_schema = schemas.JOB_LOG
@@ -185,21 +185,17 @@ def append_logs_stream(spark: SparkSession, events: DataFrame, job_log: DataFram
     tops_schema = T.StructType([T.StructField("top", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = event_log_rows(batch).withColumn("log_day", F.to_date("logged_at")).persist()
-        earlier = read_sink(spark, log_sink, T.StructType(log_schema.fields + [T.StructField("log_day", T.DateType())]),
-                            before_batch=batch_id)
+        rows = event_log_rows(batch).withColumn("log_day", F.to_date("logged_at"))
         top = read_sink(spark, tops, tops_schema, before_batch=batch_id).agg(F.max("top")).first()[0]
         start = max(base, (top or 0) + 1)
-        same_days = earlier.join(rows.select("log_day").distinct(), "log_day", "left_semi")
-        fresh = rows.join(same_days.select("summary"), "summary", "left_anti")
-        numbered = dense_ids(fresh, start).select(*log_schema.fieldNames(), "log_day")
+        numbered = dense_ids(rows, start).select(*log_schema.fieldNames(), "log_day")
         write_batch(numbered, log_sink, batch_id, partition_by=["log_day"])
         written = numbered.agg(F.max("id").alias("top")).first()[0]
         write_batch(spark.createDataFrame([(written if written is not None else start - 1,)], tops_schema),
                     tops, batch_id)
-        rows.unpersist()
 
-    run_until_caught_up(events, handle, checkpoint)
+    # Streaming state remembers every event key, so a repeat delivered in any later batch is dropped.
+    run_until_caught_up(events.dropDuplicates(["uuid", "job_id", "seq"]), handle, checkpoint)
 
 
 def read_appended_logs(spark: SparkSession, log_sink: str) -> DataFrame:

@@ -18,7 +18,8 @@ from granary.operators import selection
 from granary.session import scratch_path
 from granary.sources import feed
 from granary.sources.tables import read_table
-from granary.streaming.runner import read_sink, run_until_caught_up, table_stream, write_batch
+from granary.schemas import PRODUCTS
+from granary.streaming.runner import latest_per_key, read_sink, run_until_caught_up, table_stream, write_batch
 
 NEW_GRANULE_COLUMNS = ["uuid", "title", "filename", "ingestion_date", "listed_at"]
 NEW_GRANULE_SCHEMA = T.StructType([
@@ -136,3 +137,67 @@ WHERE platform = 'Sentinel-2' AND processing_level = 'Level-1C' AND ingestion_da
   AND uuid NOT IN (SELECT uuid FROM granule)
 GROUP BY uuid
 """
+
+
+LATEST_COLUMNS = ["title", "filename", "platform", "processing_level", "ingestion_date", "listed_at"]
+LATEST_SCHEMA = T.StructType([PRODUCTS["uuid"]] + [PRODUCTS[c] for c in LATEST_COLUMNS])
+
+
+def latest_listings_stream(spark: SparkSession, listings: DataFrame, updates_sink: str, checkpoint: str) -> None:
+    """Keep each product's latest listing as listings stream in; append changed rows per batch.
+
+    The result is the table the download plan reads with ``deduplicated=True``: it replaces the
+    plan's aggregation over every listing ever made with a read of one row per product.
+    """
+    best = F.max(F.struct("listed_at", *[c for c in LATEST_COLUMNS if c != "listed_at"])).alias("_l")
+    latest = listings.groupBy("uuid").agg(best).select(
+        "uuid", *[F.col(f"_l.{c}").alias(c) for c in LATEST_COLUMNS])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, updates_sink, batch_id)
+
+    run_until_caught_up(latest, handle, checkpoint, output_mode="update")
+
+
+def read_latest_listings(spark: SparkSession, updates_sink: str) -> DataFrame:
+    """One row per product: its latest listing, from the update log of the stream."""
+    return latest_per_key(read_sink(spark, updates_sink, LATEST_SCHEMA), ["uuid"], LATEST_COLUMNS)
+
+
+def stream_latest_listings_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the stored listings; return each product's latest listing."""
+    root = root or scratch_path(spark, "latest-listings")
+    latest_listings_stream(spark, table_stream(spark, tables_dir, "products"), f"{root}/updates",
+                           f"{root}/checkpoint")
+    return read_latest_listings(spark, f"{root}/updates")
+
+
+CHECKSUM_COLUMNS = ["published_checksum", "fetched_at", "responses"]
+CHECKSUM_STATE_SCHEMA = T.StructType([
+    T.StructField("uuid", T.StringType()), T.StructField("published_checksum", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("responses", T.LongType()),
+])
+
+
+def checksum_feed_stream(spark: SparkSession, responses: DataFrame, updates_sink: str, checkpoint: str) -> None:
+    """Keep each product's published checksum as checksum responses are saved."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, updates_sink, batch_id)
+
+    run_until_caught_up(feed.checksum_feed(responses), handle, checkpoint, output_mode="update")
+
+
+def stream_checksum_feed_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the stored checksum responses; return each product's published checksum."""
+    root = root or scratch_path(spark, "checksum-feed")
+    checksum_feed_stream(spark, table_stream(spark, tables_dir, "checksum_response"), f"{root}/updates",
+                         f"{root}/checkpoint")
+    return latest_per_key(read_sink(spark, f"{root}/updates", CHECKSUM_STATE_SCHEMA), ["uuid"], CHECKSUM_COLUMNS)
+
+
+# Expected result of the latest-listing stream over a whole table, in SQL.
+STREAM_LATEST_LISTINGS_SQL = """
+SELECT uuid, title, filename, platform, processing_level, ingestion_date, listed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY listed_at DESC) rn FROM products) WHERE rn = 1
+"""

@@ -151,3 +151,29 @@ def test_transfer_status_stream_merges_into_ledger(spark, small_dir):
     merged = spark.read.parquet(f"{root}/ledger/batch={last}")
     expected = apply_transfers(granule, read_table(spark, small_dir, "transfer_event"))
     assert _rows(merged.select(*expected.columns)) == _rows(expected)
+
+
+def test_latest_listings_stream_feeds_the_plan(spark, sf_dir):
+    from granary.operators.selection import latest_listing
+    from granary.plans import download_plan as dp
+    landing, files = _split_table(sf_dir, "products", "listed_at", 3)
+    root = tempfile.mkdtemp(prefix="granary-latest-")
+    _release(files, 1)
+    intake.latest_listings_stream(spark, table_stream(spark, landing, "products", 1), f"{root}/u", f"{root}/cp")
+    _release(files, 3)
+    intake.latest_listings_stream(spark, table_stream(spark, landing, "products", 1), f"{root}/u", f"{root}/cp")
+    got = intake.read_latest_listings(spark, f"{root}/u")
+    products = read_table(spark, sf_dir, "products")
+    expected = latest_listing(products)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
+    granule = read_table(spark, sf_dir, "granule")
+    assert _rows(dp.download_plan(got, granule, deduplicated=True)) == _rows(dp.download_plan(products, granule))
+
+
+def test_checksum_feed_stream_equals_batch(spark, sf_dir):
+    landing, files = _split_table(sf_dir, "checksum_response", "fetched_at", 3)
+    _release(files, 3)
+    root = tempfile.mkdtemp(prefix="granary-checksums-")
+    got = intake.stream_checksum_feed_job(spark, landing, root)
+    expected = feed.checksum_feed(read_table(spark, sf_dir, "checksum_response"))
+    assert _rows(got.select(*expected.columns)) == _rows(expected)

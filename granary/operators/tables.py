@@ -211,6 +211,7 @@ def schema_conform(granule_legacy: DataFrame) -> DataFrame:
 
 
 def _cast_cell(value: Column, dtype: T.DataType) -> Column:
+    """A CSV field as the column's type: text as is, '' as null otherwise, booleans in any case."""
     if isinstance(dtype, T.StringType):
         return value
     if isinstance(dtype, T.BooleanType):
@@ -220,8 +221,10 @@ def _cast_cell(value: Column, dtype: T.DataType) -> Column:
 
 
 def _casts_cleanly(value: Column, dtype: T.DataType) -> Column:
-    return (value == "") | _cast_cell(value, dtype).isNotNull() if not isinstance(dtype, T.StringType) \
-        else F.lit(True)
+    """The field is empty, or its text converts to the column's type."""
+    if isinstance(dtype, T.StringType):
+        return F.lit(True)
+    return (value == "") | _cast_cell(value, dtype).isNotNull()
 
 
 def csv_changes(upsert_files: DataFrame, table_name: str) -> tuple[DataFrame, DataFrame]:

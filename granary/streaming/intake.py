@@ -8,7 +8,6 @@ into the same result the batch job gives over the whole table.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,12 +44,22 @@ SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def _first_listing(key, batches, state):
-    """Emit a product's earliest listing of this micro-batch the first time the product is seen."""
+    """Emit a product's earliest listing of this micro-batch the first time the product is seen.
+
+    The product's rows arrive in chunks; only the earliest row so far is kept between chunks.
+    """
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.sort_values("listed_at", kind="stable").head(1)[NEW_GRANULE_COLUMNS]
+    earliest = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        candidate = pdf.loc[[pdf["listed_at"].idxmin()], NEW_GRANULE_COLUMNS]
+        if earliest is None or candidate["listed_at"].iloc[0] < earliest["listed_at"].iloc[0]:
+            earliest = candidate
+    if earliest is not None:
+        state.update((True,))
+        yield earliest
 
 
 def new_granules_stream(spark: SparkSession, listings: DataFrame, granule: DataFrame, sink: str,

@@ -58,8 +58,9 @@ def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, j
                  **fetch_options) -> DataFrame:
     """Run one day with backfill; returns a per-job report and writes the next ledger tables.
 
-    ``output_root`` receives ``plan``, ``fetched``, ``published``, ``events``, ``granule``,
-    ``job`` and ``job_log``. Payloads are staged in a new folder of this run under the shared
+    ``output_root`` receives ``plan``, ``fetched``, ``published``, ``events``, the next
+    ``granule`` and ``job`` tables, and ``job_log``: only the run's new log rows, partitioned by
+    the day they were logged, ready to append to the log. Payloads are staged in a new folder of this run under the shared
     checkpoint folder and removed there once published. With ``published_checksums``
     (``uuid``, ``published_checksum``, as from ``checksum_feed``), fetched payloads are validated:
     a match sets ``validated``, a mismatch sets INVALID, a missing checksum changes nothing.
@@ -89,8 +90,7 @@ def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, j
     write_table(next_granule, f"{output_root}/granule")
     jobs = lc.close_jobs(job.unionByName(new_jobs), events, finished_at)
     write_table(jobs, f"{output_root}/job")
-    logs = lc.append_logs(events, job_log)
-    write_table(job_log.unionByName(logs), f"{output_root}/job_log")
+    lc.append_log_table(lc.append_logs(events, job_log), f"{output_root}/job_log")
     return run_report(plan, events)
 
 

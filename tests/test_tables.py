@@ -280,3 +280,16 @@ def test_refuse_violations_blocks_bad_batch(spark):
         tb.refuse_violations({"granule": bad})
     good = _granule(spark, [("b", "t", None, None, None, False, 1, None, "SUCCESS")])
     tb.refuse_violations({"granule": good})
+
+
+def test_delete_jobs_checks_references(spark, small_dir):
+    with pytest.raises(ValueError):
+        tj.delete_jobs_job(spark, small_dir, [1])
+    job = read_table(spark, small_dir, "job")
+    used = set()
+    for name, column in (("granule", "downloader_job_id"), ("job_log", "job_id"), ("transfer_event", "job_id")):
+        used |= {r[0] for r in read_table(spark, small_dir, name).select(column).distinct().collect()}
+    free = [r.id for r in job.collect() if r.id not in used][:2]
+    assert free
+    remaining = tj.delete_jobs_job(spark, small_dir, free)
+    assert remaining.count() == job.count() - len(free)

@@ -345,6 +345,24 @@ def missed_by_backfill(products: DataFrame, granule: DataFrame, days_gap: int =
         F.coalesce(F.col("registered"), F.lit(False)).alias("registered"))
 
 
+def listing_lag_quantiles(products: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per ingestion day: products, and approximate quantiles of days from ingestion to first
+    listing, to choose a lookback that lets backfill runs see late listings.
+
+    A product's day is that of its latest listing with an ingestion time; its lag runs from that
+    time to its earliest listing. ``max_days`` is exact.
+    """
+    latest = F.max(F.when(F.col("ingestion_date").isNotNull(), F.struct("listed_at", "ingestion_date")))
+    per = (products.groupBy("uuid").agg(latest.alias("_l"), F.min("listed_at").alias("_first"))
+           .filter(F.col("_l").isNotNull())
+           .select(F.to_date("_l.ingestion_date").alias("day"),
+                   (micros_between(F.col("_l.ingestion_date"), F.col("_first")) / 8.64e10).alias("lag")))
+    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
+    return (per.groupBy("day").agg(F.count(F.lit(1)).alias("products"), q.alias("_q"), F.max("lag").alias("max_days"))
+            .select("day", "products", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"),
+                    F.col("_q")[2].alias("p99_days"), "max_days"))
+
+
 # --- payloads -----------------------------------------------------------------------------------
 
 

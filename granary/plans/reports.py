@@ -337,6 +337,11 @@ FROM c LEFT JOIN pub ON pub.uuid = c.uuid LEFT JOIN led ON led.uuid = c.uuid
 """
 
 
+def listing_lag_quantiles_job(spark, tables_dir):
+    """Per ingestion day: how long products take to be first listed."""
+    return r.listing_lag_quantiles(*_t(spark, tables_dir, "products"))
+
+
 def feed_quarantine_job(spark, tables_dir):
     """Saved search pages that cannot be read, with the reason."""
     return feed.quarantine(*_t(spark, tables_dir, "feed_pages"))

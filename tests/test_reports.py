@@ -239,3 +239,22 @@ def test_reports_do_not_depend_on_session_time_zone(spark, sf_dir, duck):
         assert_same_rows(dp.download_plan_job(spark, sf_dir), duck.execute(dp.DOWNLOAD_PLAN_SQL))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_listing_lag_quantiles_within_rank_error(spark, sf_dir, duck):
+    got = {row.day: row for row in rp.listing_lag_quantiles_job(spark, sf_dir).collect()}
+    rows = duck.execute("""
+        WITH l AS (SELECT uuid, arg_max(ingestion_date, listed_at) ing FROM products
+                   WHERE ingestion_date IS NOT NULL GROUP BY uuid),
+             f AS (SELECT uuid, min(listed_at) first FROM products GROUP BY uuid)
+        SELECT CAST(ing AS DATE), (epoch_us(first) - epoch_us(ing)) / 8.64e10 FROM l JOIN f USING (uuid)
+    """).fetchall()
+    groups: dict = {}
+    for day, lag in rows:
+        groups.setdefault(day, []).append(round(lag, 9))
+    assert set(got) == set(groups)
+    for day, values in groups.items():
+        row = got[day]
+        assert row.products == len(values) and round(row.max_days, 9) == max(values)
+        for q, v in ((0.5, row.p50_days), (0.9, row.p90_days), (0.99, row.p99_days)):
+            assert _rank_ok(values, round(v, 9), q), (day, q)

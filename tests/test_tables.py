@@ -144,7 +144,9 @@ def test_write_refuses_own_input(spark, sf_dir):
         tb.write_table(df, table_path(sf_dir, "granule"))
 
 
-def test_csv_scan_matches_python_reader(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_csv_scan_matches_python_reader(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
     files = pq.read_table(os.path.join(sf_dir, "upsert_files.parquet")).to_pylist()
     expected = []
     for f in files:
@@ -189,7 +191,9 @@ def test_csv_upsert_last_row_wins_and_bad_file_changes_nothing(spark):
     assert rep == {"f1.csv": ("applied", 3), "f2.csv": ("applied", 1), "f3.csv": ("rejected", 1)}
 
 
-def test_csv_upsert_brute_force(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_csv_upsert_brute_force(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
     merged = tj.csv_upsert_job(spark, sf_dir).collect()
     granule = pq.read_table(os.path.join(sf_dir, "granule.parquet")).to_pylist()
     files = sorted((f for f in pq.read_table(os.path.join(sf_dir, "upsert_files.parquet")).to_pylist()

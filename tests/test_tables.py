@@ -297,3 +297,69 @@ def test_delete_jobs_checks_references(spark, small_dir):
     assert free
     remaining = tj.delete_jobs_job(spark, small_dir, free)
     assert remaining.count() == job.count() - len(free)
+
+
+def _brute_force_upsert(tables_dir, table):
+    rows = pq.read_table(os.path.join(tables_dir, f"{table}.parquet")).to_pylist()
+    files = sorted((f for f in pq.read_table(os.path.join(tables_dir, "upsert_files.parquet")).to_pylist()
+                    if f["target_table"] == table), key=lambda f: (f["uploaded_at"], f["file_name"]))
+    types = {f.name: f.dataType.simpleString() for f in schemas.TABLES[table].fields}
+    key = schemas.KEYS[table]
+
+    def cast(col, v):
+        t = types[col]
+        if t == "string":
+            return True, v
+        if v == "":
+            return True, None
+        try:
+            if t == "boolean":
+                return (v.lower() in ("true", "false")), v.lower() == "true"
+            if t in ("bigint", "int"):
+                return True, int(v)
+            if t == "timestamp_ntz":
+                return True, dt.datetime.fromisoformat(v)
+            if t == "date":
+                return True, dt.date.fromisoformat(v)
+        except ValueError:
+            return False, None
+        return False, None
+
+    changes: dict = {}
+    for f in files:
+        header, records = parse_csv_document(f["content"])
+        if key not in header or any(h not in types for h in header):
+            continue
+        parsed, ok = [], True
+        for rec in records:
+            vals = {}
+            for h, v in zip(header, rec):
+                good, value = cast(h, v)
+                ok = ok and good
+                vals[h] = value
+            parsed.append(vals)
+        if ok:
+            for vals in parsed:
+                changes.setdefault(vals[key], {}).update({k: v for k, v in vals.items() if k != key})
+    known = {r[key] for r in rows}
+    out = []
+    for r in rows:
+        row = dict(r)
+        row.update(changes.get(r[key], {}))
+        out.append(tuple(row[c] for c in types))
+    for k, vals in changes.items():
+        if k not in known:
+            row = {c: None for c in types}
+            row.update(schemas.DEFAULTS[table])
+            row[key] = k
+            row.update(vals)
+            out.append(tuple(row[c] for c in types))
+    return out
+
+
+@pytest.mark.parametrize("table", ["job", "job_log"])
+def test_csv_upsert_other_tables_brute_force(spark, table):
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), "sf0.1")
+    got = [tuple(r) for r in tj.csv_upsert_job(spark, tables_dir, table=table).collect()]
+    assert sorted(got, key=repr) == sorted(_brute_force_upsert(tables_dir, table), key=repr)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from granary.functions.calendar import run_days
@@ -110,12 +111,14 @@ def test_catch_up_runs_matches_sql(spark, sf_dir, duck):
     assert_same_rows(cu.catch_up_runs_job(spark, sf_dir), duck.execute(cu.CATCH_UP_RUNS_SQL))
 
 
-def test_catch_up_closed_form_equals_run_by_run(spark, small_dir):
+@pytest.mark.parametrize("allow_repeat", [False, True])
+def test_catch_up_closed_form_equals_run_by_run(spark, small_dir, allow_repeat):
     from granary.plans import catch_up as cu
     from granary.sources.tables import read_table
     products, granule = read_table(spark, small_dir, "products"), read_table(spark, small_dir, "granule")
-    closed = cu.catch_up_closed_form(products, granule, "2025-03-10", "2025-03-20")
-    looped = cu.catch_up_sequential(spark, products, granule, "2025-03-10", "2025-03-20")
+    closed = cu.catch_up_closed_form(products, granule, "2025-03-10", "2025-03-20", allow_repeat=allow_repeat)
+    looped = cu.catch_up_sequential(spark, products, granule, "2025-03-10", "2025-03-20",
+                                    allow_repeat=allow_repeat)
     assert sorted(closed.collect()) == sorted(looped.select(*cu.OUTPUT).collect())
     capped = cu.catch_up_runs(spark, products, granule, "2025-03-10", "2025-03-12", max_downloads=2).collect()
     assert capped and max(r.position for r in capped) <= 2

@@ -1,10 +1,16 @@
-"""Positions within ordered groups that stay parallel when one group is very large.
+"""Positions within ordered groups that stay parallel however large one group is.
 
 A plain ``row_number().over(Window.partitionBy(group).orderBy(...))`` sorts each whole group in a
-single task. Here each group is first cut into buckets by a column that rises with the sort
-order (for example the minute of a timestamp), the rows of each bucket are counted, and a
-running sum of those counts gives every bucket its offset. Rows are then numbered within their
-bucket and shifted by the offset. Only the small table of bucket counts is windowed per group.
+single task. Here the rows are range-partitioned on (group, order): Spark samples the keys, so
+every range partition holds a similar number of rows even when one group, one timestamp or one
+minute holds most of them. Rows are numbered within each (range partition, group); the rows per
+(range partition, group) are counted, and a running sum of those counts over the partitions of
+a group gives each piece its offset. Only that small count table (one row per partition and
+group) is windowed per group and broadcast.
+
+The ranked rows are persisted, so the counts and the numbering read the same partitions; a
+recomputed partition gets the same rows, because the range bounds are fixed for the query and
+the sort key is unique.
 """
 
 from __future__ import annotations
@@ -14,40 +20,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def minute_bucket(ts: Column) -> Column:
-    """Whole minutes since 1970-01-01 00:00 of a zone-less timestamp: a bucket that rises with time."""
-    return F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
-def ordered_position(df: DataFrame, group: list[str], order: list[Column], bucket: Column,
-                     name: str = "position", limit: int | None = None,
-                     broadcast_offsets: bool = False) -> DataFrame:
+def ordered_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
+                     limit: int | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its ``group`` by ``order``.
 
-    ``bucket`` must never decrease along ``order`` within a group. Rows with a null group or
-    bucket get no position and are left out.
-    With ``limit``, only rows at position ``<= limit`` are kept, and buckets that start past the
-    limit are dropped before any row is numbered. ``broadcast_offsets`` may be set by a caller
-    that knows the number of (group, bucket) pairs is small.
+    ``order`` must be unique within a group (end it with a key). Rows with a null group get no
+    position and are left out. With ``limit``, only rows at position ``<= limit`` are kept.
+    ``partitions`` sets the number of range partitions (default: the session's shuffle
+    partitions); the offset table has at most that many rows per group.
     """
-    # The rows are persisted (memory, then disk) so that the counts and the numbering read them
-    # once; they are the rows being ranked, small beside the tables they were selected from.
-    keyed = df.withColumn("_bucket", bucket)
-    present = F.col("_bucket").isNotNull()
+    present = F.lit(True)
     for column in group:
         present = present & F.col(column).isNotNull()
-    keyed = keyed.filter(present).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keys = [F.col(c).asc() for c in group] + list(order)
+    spread = df.filter(present)
+    spread = (spread.repartitionByRange(partitions, *keys) if partitions
+              else spread.repartitionByRange(*keys))
+    ranked = spread.withColumn("_part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = ranked.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if limit is not None:
         offsets = offsets.filter(F.col("_offset") < limit)
-    if broadcast_offsets:
-        offsets = F.broadcast(offsets)
-    joined = keyed.join(offsets, [*group, "_bucket"], "inner")
-    inner = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    # One row per (range partition, group): bounded by the partition count times the groups.
+    joined = ranked.join(F.broadcast(offsets), ["_part", *group], "inner")
+    inner = Window.partitionBy("_part", *group).orderBy(*order)
     out = joined.withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
     if limit is not None:
         out = out.filter(F.col(name) <= limit)
-    return out.drop("_bucket", "_offset")
+    return out.drop("_part", "_offset")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS, run_days
 from granary.functions.links import DEFAULT_BASE_URL, download_url
-from granary.functions.ranking import minute_bucket, ordered_position
+from granary.functions.ranking import ordered_position
 from granary.functions.tiles import DEFAULT_TILE_RULE
 from granary.operators import selection
 from granary.sources.tables import read_table
@@ -55,12 +55,11 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
         eligible = selection.latest_if(products, row_ok, ["title", "ingestion_date"])
     placed = selection.claim_day(eligible, days)
     reasoned = selection.with_reason(placed, granule, retry_statuses, allow_repeat)
-    # Ordered by ingestion time then uuid; minute buckets keep one busy day spread over tasks.
-    # At most (days in the calendar) x 1440 buckets exist, so their offsets are broadcast.
+    # Ordered by ingestion time then uuid, numbered over range partitions, so a busy day (or a
+    # busy minute) spreads over many tasks.
     positioned = ordered_position(
-        reasoned, ["date_handled"], [F.col("ingestion_date"), F.col("uuid")],
-        bucket=minute_bucket(F.col("ingestion_date")), limit=max_downloads,
-        broadcast_offsets=True)
+        reasoned, ["date_handled"], [F.col("ingestion_date").asc(), F.col("uuid").asc()],
+        limit=max_downloads)
     return positioned.select(
         "date_handled", F.col("run_order").cast("int").alias("run_order"), "position", "uuid",
         "title", "reason", download_url("uuid", base_url).alias("download_url"), "ingestion_date")

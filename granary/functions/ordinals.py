@@ -1,11 +1,10 @@
-"""Dense 1-based ordinals over a total sort, computed in parallel.
-
-The rows are range-partitioned and sorted by the sort keys, so every partition holds one
-contiguous slice of the order. ``monotonically_increasing_id`` then carries the partition index
-in its upper bits and the row's place inside the partition in its lower bits. The sorted rows are
-checkpointed so both uses below see the same partitions, the rows per partition are counted
-(one row per partition), and each row's ordinal is the count of all earlier partitions plus its
-place in its own. No step gathers the table into one task.
+"""Ordinals over a total sort and dense ids for new rows, computed in parallel.
+
+Ordinals reuse the range-partition numbering of ``granary.functions.ranking``. Dense ids need no
+order: the new rows are checkpointed so a rerun numbers them alike, ``monotonically_increasing_id``
+gives each row its partition (upper bits) and its place in it (lower bits, as documented for
+that function), and each partition takes the block of ids after the blocks of the partitions
+before it. No step gathers the rows into one task.
 """
 
 from __future__ import annotations
@@ -13,25 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.functions.ranking import ordered_position
 from granary.session import shared_root
 
 _SHIFT = 33
 
 
 def with_ordinal(df: DataFrame, sort_exprs: list[Column], name: str = "ordinal") -> DataFrame:
-    """``df`` sorted by ``sort_exprs`` with ``name``: its 1-based place in that order."""
-    shared_root(df.sparkSession)
-    ranked = df.orderBy(*sort_exprs).withColumn("_mid", F.monotonically_increasing_id())
-    ranked = ranked.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _SHIFT)
-    counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), _SHIFT)
-    # One row per partition of the sorted table, so the offsets are small to broadcast.
-    out = (ranked.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-           .withColumn(name, (F.col("_offset") + local + 1).cast("bigint")))
-    return out.drop("_mid", "_part", "_offset")
+    """``df`` with ``name``: its 1-based place in the order of ``sort_exprs``.
+
+    The rows are numbered over range partitions with per-partition offsets (see
+    ``granary.functions.ranking``); rows tied on every sort key may swap places.
+    """
+    return ordered_position(df, [], sort_exprs, name).withColumn(name, F.col(name).cast("bigint"))
 
 
 def dense_ids(df: DataFrame, start: Column | int, name: str = "id") -> DataFrame:

@@ -88,7 +88,8 @@ def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, j
     if published_checksums is not None:
         next_granule = apply_validation(next_granule, checksum_outcomes(fetched, published_checksums))
     write_table(next_granule, f"{output_root}/granule")
-    jobs = lc.close_jobs(job.unionByName(new_jobs), events, finished_at)
+    # Only this run's jobs are closed here: older STARTED jobs have transfers outside these events.
+    jobs = job.unionByName(lc.close_jobs(new_jobs, events, finished_at))
     write_table(jobs, f"{output_root}/job")
     lc.append_log_table(lc.append_logs(events, job_log), f"{output_root}/job_log")
     return run_report(plan, events)

@@ -49,6 +49,8 @@ def test_a_finished_run_leaves_only_nothing_to_plan(spark, small_dir):
     first_new = read_table(spark, small_dir, "job").agg(F.max("id")).first()[0] + 1
     opened = jobs.filter(F.col("id") >= first_new)
     assert opened.count() == 16 and {r.status for r in opened.collect()} == {"SUCCESS"}
+    before = read_table(spark, small_dir, "job")
+    assert _rows(jobs.filter(F.col("id") < first_new)) == _rows(before)
     done = next_granule.join(spark.createDataFrame([(r.uuid,) for r in plan], "uuid string"), "uuid")
     assert {r.download_status for r in done.collect()} == {"SUCCESS"}
     assert all(r.checksum and r.s3_location for r in done.collect())

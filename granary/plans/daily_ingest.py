@@ -91,7 +91,8 @@ def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, j
     # Only this run's jobs are closed here: older STARTED jobs have transfers outside these events.
     jobs = job.unionByName(lc.close_jobs(new_jobs, events, finished_at))
     write_table(jobs, f"{output_root}/job")
-    lc.append_log_table(lc.append_logs(events, job_log), f"{output_root}/job_log")
+    # The events belong to jobs opened by this run, so no earlier log row can hold them.
+    lc.append_log_table(lc.append_logs(events, job_log, skip_logged=False), f"{output_root}/job_log")
     return run_report(plan, events)
 
 

@@ -258,3 +258,11 @@ def test_listing_lag_quantiles_within_rank_error(spark, sf_dir, duck):
         assert row.products == len(values) and round(row.max_days, 9) == max(values)
         for q, v in ((0.5, row.p50_days), (0.9, row.p90_days), (0.99, row.p99_days)):
             assert _rank_ok(values, round(v, 9), q), (day, q)
+
+
+def test_iso_times_with_offsets(spark):
+    df = spark.createDataFrame([("2025-01-27T01:02:03.456Z",), ("2025-01-27T03:02:03+02:00",),
+                                ("2025-01-26T20:32:03-0430",), ("2025-01-27",), ("junk",), (None,)], "t string")
+    got = [r.u for r in df.select(feed.iso_utc(df.t).alias("u")).collect()]
+    assert got == [dt.datetime(2025, 1, 27, 1, 2, 3, 456000), dt.datetime(2025, 1, 27, 1, 2, 3),
+                   dt.datetime(2025, 1, 27, 1, 2, 3), dt.datetime(2025, 1, 27), None, None]

@@ -343,7 +343,7 @@ def listing_lag_quantiles_job(spark, tables_dir):
 
 
 def feed_quarantine_job(spark, tables_dir):
-    """Saved search pages that cannot be read, with the reason."""
+    """Saved search pages that are not good (bad status, empty, no JSON feed), with the reason."""
     return feed.quarantine(*_t(spark, tables_dir, "feed_pages"))
 
 
@@ -353,7 +353,6 @@ SELECT * FROM (
          CASE WHEN http_status <> 200 THEN 'http status ' || CAST(http_status AS VARCHAR)
               WHEN body IS NULL OR trim(body) = '' THEN 'empty body'
               WHEN NOT json_valid(body) OR coalesce(json_type(body, '$.feed') <> 'OBJECT', true) THEN 'not a JSON feed'
-              WHEN json_extract_string(body, '$.feed."opensearch:totalResults"') IS NULL THEN 'no reported total'
          END reason
   FROM feed_pages) WHERE reason IS NOT NULL
 """

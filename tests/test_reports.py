@@ -131,7 +131,7 @@ def test_feed_shapes(spark):
     assert rows[0].ingestion_date == dt.datetime(2024, 1, 27, 1, 2, 3, 456000)
     assert rows[1].ingestion_date is None
     reasons = {x.reason for x in feed.quarantine(pages).collect()}
-    assert reasons == {"not a JSON feed", "empty body", "no reported total"}
+    assert reasons == {"not a JSON feed", "empty body"}
     complete = feed.feed_completeness(pages).collect()[0]
     assert (complete.reported_total, complete.distinct_entries, complete.complete) == (2, 2, True)
 

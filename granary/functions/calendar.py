@@ -49,3 +49,19 @@ def run_order_of(day: Column, days: list[tuple[dt.date, int]]) -> Column:
     for date_handled, order in days:
         pairs += [F.lit(date_handled), F.lit(order)]
     return F.try_element_at(F.create_map(*pairs), day) if pairs else F.lit(None).cast("int")
+
+
+def calendars_of(runs: DataFrame, today_column: str = "today", days_gap: int = DAYS_GAP,
+                 lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The run calendar of every row of ``runs``: ``(today, date_handled, run_order)``.
+
+    The column form of ``run_days``: D = today - days_gap is run_order 0, then
+    D - lookback_days ... D - 1 are run_order 1 ... lookback_days.
+    """
+    today = F.col(today_column)
+    target = F.date_sub(today, days_gap)
+    back = F.sequence(F.date_sub(target, lookback_days), F.date_sub(target, 1)) if lookback_days else \
+        F.array().cast("array<date>")
+    days = F.concat(F.array(target), back)
+    return (runs.select(today.alias("today"), F.posexplode(days).alias("run_order", "date_handled"))
+            .select("today", "date_handled", F.col("run_order").cast("int").alias("run_order")))

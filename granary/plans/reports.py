@@ -10,7 +10,9 @@ error bounds instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from granary.functions.calendar import calendars_of
 from granary.operators import reports as r
 from granary.sources import feed
 from granary.sources.tables import read_table
@@ -342,6 +344,15 @@ def listing_lag_quantiles_job(spark, tables_dir):
     return r.listing_lag_quantiles(*_t(spark, tables_dir, "products"))
 
 
+def backfill_calendar_job(spark, tables_dir, job_name="catalogue-ingest"):
+    """The run calendar each recorded daily run should have covered: per run date (the day a job
+    of ``job_name`` started), the handled days and their run order."""
+    job = read_table(spark, tables_dir, "job")
+    runs = (job.filter(F.col("job_name") == job_name)
+            .select(F.to_date("start_time").alias("today")).distinct())
+    return calendars_of(runs)
+
+
 def feed_quarantine_job(spark, tables_dir):
     """Saved search pages that are not good (bad status, empty, no JSON feed), with the reason."""
     return feed.quarantine(*_t(spark, tables_dir, "feed_pages"))
@@ -356,3 +367,9 @@ SELECT * FROM (
          END reason
   FROM feed_pages) WHERE reason IS NOT NULL
 """
+BACKFILL_CALENDAR_SQL = """
+WITH runs AS (SELECT DISTINCT CAST(start_time AS DATE) today FROM job WHERE job_name = 'catalogue-ingest')
+SELECT today, CAST(today - 3 AS DATE) date_handled, 0 run_order FROM runs
+UNION ALL
+SELECT today, CAST(today - CAST(19 - i AS INTEGER) AS DATE), CAST(i AS INTEGER) FROM runs, range(1, 16) r(i)
+"""

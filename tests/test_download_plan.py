@@ -138,3 +138,18 @@ def test_smoke_and_repeat_scenarios(spark, sf_dir):
     assert "repeat" in reasons and len(repeat) <= 1000 and len(repeat) >= len(smoke)
     uncapped = dp.download_plan(products, granule, "2025-03-24", days_gap=10, lookback_days=0).count()
     assert len(smoke) == min(100, uncapped)
+
+
+def test_calendar_columns_equal_run_days(spark):
+    from granary.functions.calendar import calendars_of
+    runs = spark.createDataFrame([(dt.date(2024, 1, 30),), (dt.date(2025, 5, 4),)], "today date")
+    for lookback in (15, 0):
+        got = sorted((r.today, r.date_handled, r.run_order) for r in calendars_of(runs, lookback_days=lookback).collect())
+        expected = sorted((t, d, o) for t in (dt.date(2024, 1, 30), dt.date(2025, 5, 4))
+                          for d, o in run_days(t, 3, lookback))
+        assert got == expected
+
+
+def test_backfill_calendar_matches_sql(spark, sf_dir, duck):
+    from granary.plans import reports as rp
+    assert_same_rows(rp.backfill_calendar_job(spark, sf_dir), duck.execute(rp.BACKFILL_CALENDAR_SQL))

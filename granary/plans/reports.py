@@ -353,6 +353,15 @@ def backfill_calendar_job(spark, tables_dir, job_name="catalogue-ingest"):
     return calendars_of(runs)
 
 
+def backfill_gaps_job(spark, tables_dir, job_name="catalogue-ingest"):
+    """Days a recorded daily run should have handled but opened no job for (a run stopped at the
+    deadline, or crashed), so they can be planned again."""
+    job = read_table(spark, tables_dir, "job").filter(F.col("job_name") == job_name)
+    expected = backfill_calendar_job(spark, tables_dir, job_name)
+    opened = job.select(F.to_date("start_time").alias("today"), "date_handled").distinct()
+    return expected.join(opened, ["today", "date_handled"], "left_anti")
+
+
 def feed_quarantine_job(spark, tables_dir):
     """Saved search pages that are not good (bad status, empty, no JSON feed), with the reason."""
     return feed.quarantine(*_t(spark, tables_dir, "feed_pages"))
@@ -373,3 +382,13 @@ SELECT today, CAST(today - 3 AS DATE) date_handled, 0 run_order FROM runs
 UNION ALL
 SELECT today, CAST(today - CAST(19 - i AS INTEGER) AS DATE), CAST(i AS INTEGER) FROM runs, range(1, 16) r(i)
 """
+BACKFILL_GAPS_SQL = """
+WITH runs AS (SELECT DISTINCT CAST(start_time AS DATE) today FROM job WHERE job_name = 'catalogue-ingest'),
+cal AS (
+  SELECT today, CAST(today - 3 AS DATE) date_handled, 0 run_order FROM runs
+  UNION ALL
+  SELECT today, CAST(today - CAST(19 - i AS INTEGER) AS DATE), CAST(i AS INTEGER) FROM runs, range(1, 16) r(i))
+SELECT * FROM cal c WHERE NOT EXISTS (
+  SELECT 1 FROM job j WHERE j.job_name = 'catalogue-ingest' AND CAST(j.start_time AS DATE) = c.today
+    AND j.date_handled = c.date_handled)
+"""

@@ -153,3 +153,13 @@ def test_calendar_columns_equal_run_days(spark):
 def test_backfill_calendar_matches_sql(spark, sf_dir, duck):
     from granary.plans import reports as rp
     assert_same_rows(rp.backfill_calendar_job(spark, sf_dir), duck.execute(rp.BACKFILL_CALENDAR_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_backfill_gaps_matches_sql(spark, request, folder):
+    from granary.plans import reports as rp
+    from tests.conftest import duck_for
+    tables_dir = request.getfixturevalue(folder)
+    got = rp.backfill_gaps_job(spark, tables_dir)
+    assert_same_rows(got, duck_for(tables_dir).execute(rp.BACKFILL_GAPS_SQL))
+    assert got.count() > 0

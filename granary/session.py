@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -67,3 +69,27 @@ def as_uri(path: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder, for one run's written tables or stream state."""
     return as_uri(f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_to_executors(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the session's Python workers (once per application).
+
+    The steps that run Python on executors (file transfers, the catalogue source, CSV parsing,
+    stream state) pickle functions of this package by reference, so executors must be able to
+    import it. When it is not installed there, it is zipped on the driver and added with
+    ``SparkContext.addPyFile``, the programmatic form of ``--py-files``; Spark copies the archive
+    to every executor.
+    """
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    sc = spark.sparkContext
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(package_dir)
+    folder = tempfile.mkdtemp(prefix=f"{name}-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, name), "zip", root_dir=parent, base_dir=name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

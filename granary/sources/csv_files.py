@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from granary.session import ship_to_executors
+
 CELL_SCHEMA = "file_name string, row_number int, column string, value string"
 
 
@@ -51,6 +53,7 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def csv_cells(files: DataFrame) -> DataFrame:
     """One row per (file, data record, header column): the field text exactly, '' when empty."""
+    ship_to_executors(files.sparkSession)
     return files.select("file_name", "content").mapInPandas(_cells, CELL_SCHEMA)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from granary.operators import selection
-from granary.session import scratch_path
+from granary.session import scratch_path, ship_to_executors
 from granary.sources import feed
 from granary.sources.tables import read_table
 from granary.schemas import PRODUCTS
@@ -70,6 +70,7 @@ def new_granules_stream(spark: SparkSession, listings: DataFrame, granule: DataF
     remembers every uuid already emitted, so a relisting any time later gives nothing, and each
     micro-batch only touches the state of its own uuids.
     """
+    ship_to_executors(spark)
     ok = listings.filter(selection.qualifies() & F.col("ingestion_date").isNotNull())
     unknown = ok.join(granule.select("uuid"), "uuid", "left_anti").select(*NEW_GRANULE_COLUMNS)
     first = unknown.groupBy("uuid").applyInPandasWithState(

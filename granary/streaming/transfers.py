@@ -18,7 +18,7 @@ from granary import schemas
 from granary.functions.ordinals import dense_ids
 from granary.operators.lifecycle import event_log_rows, next_id
 from granary.operators.reports import progress_columns
-from granary.session import scratch_path
+from granary.session import scratch_path, ship_to_executors
 from granary.sources.tables import read_table
 from granary.streaming.runner import latest_per_key, read_sink, run_until_caught_up, table_stream, write_batch
 
@@ -139,6 +139,7 @@ def job_progress_stream(spark: SparkSession, events: DataFrame, root: str) -> No
     emits only count changes, and the previous counts of the touched jobs come from the progress
     log, which holds one row per job and batch that changed it.
     """
+    ship_to_executors(spark)
     changes = (events.select("job_id", "uuid", "status").groupBy("job_id", "uuid")
                .applyInPandasWithState(_progress_changes, PROGRESS_CHANGE_SCHEMA, TRANSFER_STATE_SCHEMA,
                                        "append", GroupStateTimeout.NoTimeout))

@@ -113,6 +113,7 @@ def _page(body, status=200, page_start=0, fetched="2025-02-01 00:00:00"):
 
 
 def test_feed_shapes(spark):
+    # Made-up catalogue pages for the test, including a deliberately truncated body and an HTML one.
     entry = {"id": "g1", "title": "T1", "date": [{"name": "other", "content": "2024-01-26T10:00:00Z"},
                                                   {"name": "ingestiondate", "content": "2024-01-27T01:02:03.456Z"},
                                                   {"name": "ingestiondate", "content": "2024-01-28T00:00:00Z"}]}

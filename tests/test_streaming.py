@@ -59,7 +59,9 @@ def test_new_granules_stream_equals_batch_across_restart(spark, request, folder)
     assert _rows(got) == _rows(expected)
 
 
-def test_feed_pages_stream_equals_batch(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_feed_pages_stream_equals_batch(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
     landing, files = _split_table(sf_dir, "feed_pages", "fetched_at", 3)
     _release(files, 3)
     root = tempfile.mkdtemp(prefix="granary-feed-stream-")
@@ -100,7 +102,9 @@ def test_job_progress_stream_equals_batch_across_restart(spark, request, folder)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
-def test_append_logs_stream_once_per_event(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_append_logs_stream_once_per_event(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
     landing, files = _split_table(sf_dir, "transfer_event", "received_at", 3)
     root = tempfile.mkdtemp(prefix="granary-logs-")
     job_log = read_table(spark, sf_dir, "job_log")

@@ -363,3 +363,30 @@ def test_csv_upsert_other_tables_brute_force(spark, table):
     tables_dir = os.path.join(data_root(), "sf0.1")
     got = [tuple(r) for r in tj.csv_upsert_job(spark, tables_dir, table=table).collect()]
     assert sorted(got, key=repr) == sorted(_brute_force_upsert(tables_dir, table), key=repr)
+
+
+def test_exception_logs_cut_summary(spark):
+    # A made-up exception for the test.
+    failures = spark.createDataFrame([(dt.datetime(2025, 5, 1), 3, "x" * 600, "Traceback: ...")],
+                                     "logged_at timestamp_ntz, job_id bigint, message string, trace string")
+    row = lc.exception_logs(failures).collect()[0]
+    assert (len(row.summary), row.details, row.log_level) == (512, "Traceback: ...", "ERROR")
+
+
+def test_checksum_validation_effect(spark):
+    from granary.operators.reports import apply_validation, validate_checksums
+    payload = spark.createDataFrame([
+        ("same", "/a", None, b"abc", "900150983cd24fb0d6963f7d28e17f72"),
+        ("other", "/b", None, b"abc", "00000000000000000000000000000000"),
+        ("none", "/c", None, b"abc", None)], schemas.PAYLOAD)
+    outcome = dict(validate_checksums(payload).select("uuid", "outcome").collect())
+    assert outcome == {"same": "validated", "other": "invalid", "none": "unchecked"}
+    g = _granule(spark, [(u, "t", None, None, None, False, 1, None, "SUCCESS") for u in ("same", "other", "none")])
+    after = {r.uuid: (r.validated, r.download_status) for r in
+             apply_validation(g, validate_checksums(payload)).collect()}
+    assert after == {"same": (True, "SUCCESS"), "other": (False, "INVALID"), "none": (False, "SUCCESS")}
+
+
+def test_register_with_cap_zero_adds_nothing(spark, small_dir):
+    assert tj.register_granules_job(spark, small_dir, max_downloads=0).count() == 0
+    assert tj.register_granules_job(spark, small_dir, max_downloads=2).count() <= 2 * 16

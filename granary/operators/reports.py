@@ -156,6 +156,20 @@ def daily_transfer_volume(transfer_event: DataFrame) -> DataFrame:
         F.countDistinct("job_id").alias("distinct_jobs"))
 
 
+def transfer_retry_plan(transfer_event: DataFrame, granule: DataFrame) -> DataFrame:
+    """Products whose last transfer event (greatest job_id, seq) is an ERROR: the input of a
+    targeted retry run, with the last error, how often they were tried, and their ledger rows."""
+    per = transfer_event.groupBy("uuid").agg(
+        F.max(F.struct("job_id", "seq", "status", "error_code", "error_message")).alias("_last"),
+        F.countDistinct("job_id").alias("attempts"))
+    failed = per.filter(F.col("_last.status") == "ERROR")
+    ledger = granule.groupBy("uuid").agg(F.array_sort(F.collect_set("download_status")).alias("ledger_statuses"))
+    return failed.join(ledger, "uuid", "left").select(
+        "uuid", F.col("_last.job_id").alias("last_job_id"), F.col("_last.error_code").alias("last_error_code"),
+        F.col("_last.error_message").alias("last_error_message"), "attempts",
+        F.coalesce(F.col("ledger_statuses"), F.array().cast("array<string>")).alias("ledger_statuses"))
+
+
 # --- ledger -------------------------------------------------------------------------------------
 
 

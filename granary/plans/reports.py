@@ -52,6 +52,11 @@ def daily_transfer_volume_job(spark, tables_dir):
     return r.daily_transfer_volume(*_t(spark, tables_dir, "transfer_event"))
 
 
+def transfer_retry_plan_job(spark, tables_dir):
+    """Products whose last transfer failed, with the last error and their ledger statuses."""
+    return r.transfer_retry_plan(*_t(spark, tables_dir, "transfer_event", "granule"))
+
+
 def retry_backlog_job(spark, tables_dir):
     """Failed or invalid ledger rows awaiting retry."""
     return r.retry_backlog(*_t(spark, tables_dir, "granule", "transfer_event"))
@@ -392,3 +397,13 @@ SELECT * FROM cal c WHERE NOT EXISTS (
   SELECT 1 FROM job j WHERE j.job_name = 'catalogue-ingest' AND CAST(j.start_time AS DATE) = c.today
     AND j.date_handled = c.date_handled)
 """
+TRANSFER_RETRY_PLAN_SQL = """
+WITH last AS (
+  SELECT uuid, arg_max(status, job_id * 100000 + seq) status, arg_max(job_id, job_id * 100000 + seq) last_job_id,
+         arg_max_null(error_code, job_id * 100000 + seq) last_error_code,
+         arg_max_null(error_message, job_id * 100000 + seq) last_error_message, count(DISTINCT job_id) attempts
+  FROM transfer_event GROUP BY uuid),
+led AS (SELECT uuid, list_sort(list_distinct(list(download_status))) s FROM granule GROUP BY uuid)
+SELECT l.uuid, l.last_job_id, l.last_error_code, l.last_error_message, l.attempts, coalesce(led.s, []) ledger_statuses
+FROM last l LEFT JOIN led ON led.uuid = l.uuid WHERE l.status = 'ERROR'
+"""

@@ -35,6 +35,7 @@ CASES = [
     (rp.object_location_job, rp.OBJECT_LOCATION_SQL),
     (rp.checksum_feed_job, rp.CHECKSUM_FEED_SQL),
     (rp.checksum_audit_job, rp.CHECKSUM_AUDIT_SQL),
+    (rp.transfer_retry_plan_job, rp.TRANSFER_RETRY_PLAN_SQL),
 ]
 
 

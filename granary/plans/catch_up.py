@@ -117,6 +117,35 @@ def catch_up_runs_job(spark: SparkSession, tables_dir: str, first_today="2025-04
                          read_table(spark, tables_dir, "granule"), first_today, last_today, **options)
 
 
+def plan_drift(runs: DataFrame) -> DataFrame:
+    """Between each run and the run of the next day: products that entered or left the plan of a
+    day both runs handle, with their reasons before and after.
+
+    ``runs`` holds plan rows of consecutive run dates (``today``, ``uuid``, ``date_handled``,
+    ``reason``). Across catch-up runs only registrations change in between, so products leave
+    once registered as 'new'; plans computed from inputs that changed between runs (new listings,
+    ledger updates) also show products entering.
+    """
+    days = runs.select("today", "date_handled").distinct()
+    before = (runs.select(F.date_add("today", 1).alias("today"), "date_handled", "uuid",
+                          F.col("reason").alias("reason_before"))
+              .join(days, ["today", "date_handled"], "left_semi"))
+    handled_the_day_before = days.select(F.date_add("today", 1).alias("today"), "date_handled")
+    after = (runs.select("today", "date_handled", "uuid", F.col("reason").alias("reason_after"))
+             .join(handled_the_day_before, ["today", "date_handled"], "left_semi"))
+    joined = before.join(after, ["today", "date_handled", "uuid"], "full_outer")
+    change = (F.when(F.col("reason_before").isNull(), "entered")
+              .when(F.col("reason_after").isNull(), "left"))
+    return (joined.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("today", "date_handled", "uuid", "change", "reason_before", "reason_after"))
+
+
+def plan_drift_job(spark: SparkSession, tables_dir: str, first_today="2025-04-20",
+                   last_today="2025-05-04", **options) -> DataFrame:
+    """Plan drift between consecutive catch-up runs over the stored catalogue and ledger."""
+    return plan_drift(catch_up_runs_job(spark, tables_dir, first_today, last_today, **options))
+
+
 # Expected result in SQL for the default range without a cap.
 CATCH_UP_RUNS_SQL = """
 WITH latest AS (
@@ -151,3 +180,18 @@ SELECT today, uuid, date_handled, run_order,
        reason
 FROM reasoned WHERE reason IS NOT NULL
 """
+
+# Plan drift between consecutive runs, in SQL, over the catch-up rows above.
+PLAN_DRIFT_SQL = """
+WITH runs AS (""" + CATCH_UP_RUNS_SQL + """),
+days AS (SELECT DISTINCT today, date_handled FROM runs),
+b AS (SELECT CAST(r.today + 1 AS DATE) today, r.date_handled, r.uuid, r.reason reason_before FROM runs r
+      WHERE EXISTS (SELECT 1 FROM days d WHERE d.today = CAST(r.today + 1 AS DATE) AND d.date_handled = r.date_handled)),
+a AS (SELECT r.today, r.date_handled, r.uuid, r.reason reason_after FROM runs r
+      WHERE EXISTS (SELECT 1 FROM days d WHERE d.today = CAST(r.today - 1 AS DATE) AND d.date_handled = r.date_handled))
+SELECT coalesce(a.today, b.today) today, coalesce(a.date_handled, b.date_handled) date_handled,
+       coalesce(a.uuid, b.uuid) uuid,
+       CASE WHEN b.reason_before IS NULL THEN 'entered' ELSE 'left' END change, b.reason_before, a.reason_after
+FROM b FULL OUTER JOIN a ON a.today = b.today AND a.date_handled = b.date_handled AND a.uuid = b.uuid
+WHERE b.reason_before IS NULL OR a.reason_after IS NULL
+"""

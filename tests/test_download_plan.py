@@ -163,3 +163,11 @@ def test_backfill_gaps_matches_sql(spark, request, folder):
     got = rp.backfill_gaps_job(spark, tables_dir)
     assert_same_rows(got, duck_for(tables_dir).execute(rp.BACKFILL_GAPS_SQL))
     assert got.count() > 0
+
+
+def test_plan_drift_matches_sql(spark, sf_dir, duck):
+    from granary.plans import catch_up as cu
+    got = cu.plan_drift_job(spark, sf_dir)
+    assert_same_rows(got, duck.execute(cu.PLAN_DRIFT_SQL))
+    changes = {r.change for r in got.collect()}
+    assert changes <= {"entered", "left"}

@@ -171,3 +171,21 @@ def test_plan_drift_matches_sql(spark, sf_dir, duck):
     assert_same_rows(got, duck.execute(cu.PLAN_DRIFT_SQL))
     changes = {r.change for r in got.collect()}
     assert changes <= {"entered", "left"}
+
+
+def test_the_latest_listing_decides(spark):
+    early, late = _ts("2024-02-01 00:00:00"), _ts("2024-02-02 00:00:00")
+    rows = [
+        # qualifies when first listed, relisted later as another processing level: left out
+        ("a", "S2_T32TQM", "S2_T32TQM.SAFE", "Sentinel-2", "Level-1C", _ts("2024-01-20 10:00:00"), early),
+        ("a", "S2_T32TQM", "S2_T32TQM.SAFE", "Sentinel-2", "Level-2A", _ts("2024-01-20 10:00:00"), late),
+        # first listed on an Antarctic tile name, relisted with a qualifying one: planned
+        ("b", "S2_T01AQM", "S2_T01AQM.SAFE", "Sentinel-2", "Level-1C", _ts("2024-01-21 10:00:00"), early),
+        ("b", "S2_T32TQM", "S2_T32TQM.SAFE", "Sentinel-2", "Level-1C", _ts("2024-01-21 10:00:00"), late),
+        # relisted with an ingestion time outside the run's days: left out
+        ("c", "S2_T32TQM", "S2_T32TQM.SAFE", "Sentinel-2", "Level-1C", _ts("2024-01-22 10:00:00"), early),
+        ("c", "S2_T32TQM", "S2_T32TQM.SAFE", "Sentinel-2", "Level-1C", _ts("2023-12-01 10:00:00"), late),
+    ]
+    granule = spark.createDataFrame([], GRANULE)
+    plan = dp.download_plan(_products(spark, rows), granule, "2024-01-30").collect()
+    assert [(r.uuid, r.title) for r in plan] == [("b", "S2_T32TQM")]

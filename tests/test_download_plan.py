@@ -189,3 +189,12 @@ def test_the_latest_listing_decides(spark):
     granule = spark.createDataFrame([], GRANULE)
     plan = dp.download_plan(_products(spark, rows), granule, "2024-01-30").collect()
     assert [(r.uuid, r.title) for r in plan] == [("b", "S2_T32TQM")]
+
+
+def test_plan_and_catch_up_match_sql_on_odd_rows(spark, odd_dir):
+    from granary.plans import catch_up as cu
+    from tests.conftest import duck_for
+    duck = duck_for(odd_dir)
+    assert_same_rows(dp.download_plan_job(spark, odd_dir), duck.execute(dp.DOWNLOAD_PLAN_SQL))
+    assert_same_rows(dp.assign_to_days_job(spark, odd_dir), duck.execute(dp.ASSIGN_TO_DAYS_SQL))
+    assert_same_rows(cu.catch_up_runs_job(spark, odd_dir), duck.execute(cu.CATCH_UP_RUNS_SQL))

@@ -6,9 +6,12 @@ the pieces it has met and encodes only new ones.
 
 from __future__ import annotations
 
+import base64
 import os
+from array import array
 
 import regex
+import tiktoken
 
 # The public split pattern of this vocabulary family; white space is spelled out as Unicode's White_Space.
 SPACE = r"\t-\r\x85\p{Z}"
@@ -17,48 +20,39 @@ KEPT_PIECES = 500_000  # pieces a worker remembers before it starts afresh
 KEPT_LETTERS = 40  # longer pieces are encoded each time
 
 
-class PieceEncoder:
+class PieceEncoder(dict):
     """Token ids of whole texts as little-endian unsigned 32-bit numbers, without special tokens.
 
-    Made where the session runs from the path of a ``tokenizers`` JSON file; the file's text travels with it,
-    so executors need no copy.
+    Made where the session runs from a file of ranks (a token in base 64 and its id on each line); the ranks
+    travel with it, so executors need no copy of the file. As a dictionary it holds the pieces met so far.
     """
 
-    def __init__(self, tokenizer_file: str | None = None, definition: str | None = None):
-        if definition is None:
-            with open(tokenizer_file, encoding="utf-8") as file:
-                definition = file.read()
-        self.definition = definition
-        self.tokenizer = None
-        self.seen: dict[str, bytes] = {}
+    def __init__(self, ranks: str | bytes):
+        super().__init__()
+        if isinstance(ranks, str):
+            with open(ranks, "rb") as file:
+                ranks = file.read()
+        self.ranks = ranks
+        self.encoding = None
 
     def __reduce__(self):
-        return PieceEncoder, (None, self.definition)
+        return PieceEncoder, (self.ranks,)
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        if self.tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in encoded]
+    def __missing__(self, piece: str) -> bytes:
+        if self.encoding is None:
+            self.encoding = tiktoken.Encoding("ranks", pat_str=r"(?s).+", special_tokens={}, mergeable_ranks={
+                base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())})
+        ids = array("I", self.encoding.encode_ordinary(piece)).tobytes()
+        if len(piece) <= KEPT_LETTERS:
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
-        pieces = SPLIT.findall(text or "")
-        if len(self.seen) > KEPT_PIECES:
-            self.seen.clear()
-        new = [p for p in set(pieces).difference(self.seen)]
-        ids = dict(zip(new, self._encode(new))) if new else {}
-        long = {p: i for p, i in ids.items() if len(p) > KEPT_LETTERS}
-        self.seen.update(ids)
-        found = b"".join(map(self.seen.__getitem__, pieces))
-        for piece in long:
-            del self.seen[piece]
-        return found
+        if len(self) > KEPT_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, SPLIT.findall(text or "")))
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> str:
-    """The path of the byte-level tokenizer in ``tokenizer_dir``, by default that of TOKENIZER_DIR."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The path of the byte-level ranks in ``tokenizer_dir``, by default that of TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,18 @@ MAX_LETTERS = 40  # longer runs of letters are scored in parts of this length
 KEPT_WORDS = 400_000  # words whose scores a Python worker remembers before it starts afresh
 
 
+HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
+TEXTS_AT_ONCE = 256
+
+
+def piece_hash(piece: str) -> int:
+    """The 64-bit running hash of a piece's letters."""
+    value = 0
+    for letter in piece:
+        value = (value * int(HASH_STEP) + ord(letter)) % 2**64
+    return value
+
+
 def vocabulary_pieces(model_file: str) -> list[str]:
     """The lower-case letter pieces of a SentencePiece vocabulary, each once."""
     import sentencepiece
@@ -93,43 +106,60 @@ class LanguageModel:
     pieces: list[str]
     shares: np.ndarray  # one row per piece (the first stands for unknown letters), one column per language
     seen: dict[str, int] = field(default_factory=dict)
-    scores: list[tuple[float, ...]] = field(default_factory=list)
 
     def __post_init__(self):
-        self.index = {p: i + 1 for i, p in enumerate(self.pieces)}
+        hashes = np.array([piece_hash(p) for p in self.pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = np.append(hashes[order], np.uint64(0)), np.append(order + 1, 0)
         self.longest = max(map(len, self.pieces), default=1)
-        self.rows = [tuple(r) for r in self.shares.tolist()]
+        self.scores = np.zeros((0, len(self.languages)))
 
     def __reduce__(self):
         return LanguageModel, (self.languages, self.pieces, self.shares)
 
-    def word_score(self, word: str) -> list[float]:
-        """The log probability of a word in each language, over all its segmentations."""
-        ends = segment_ends(word, self.index, self.longest)
-        totals = []
-        for language in range(len(self.languages)):
-            reach = [1.0] + [0.0] * len(ends)
-            for start, found in enumerate(ends):
-                mass = reach[start]
-                for end, piece in found:
-                    reach[end] += mass * self.rows[piece][language]
-            totals.append(reach[-1])
-        return np.log(np.maximum(totals, 1e-300)).tolist()
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language of the whole text and its probability; ``und`` without letters."""
-        words = words_of(text or "")
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """The log probability of each word in each language, over all its segmentations.
+
+        Words of one length go through the forward pass together; pieces are found by a running hash.
+        """
+        scores = np.zeros((len(words), len(self.languages)))
+        lengths = np.array([len(w) for w in words])
+        for length in np.unique(lengths):
+            chosen = np.nonzero(lengths == length)[0]
+            letters = np.array([START + words[i] for i in chosen]).view(np.uint32).reshape(len(chosen), -1)
+            size = letters.shape[1]
+            reach = np.zeros((size + 1, len(chosen), len(self.languages)))
+            reach[0] = 1
+            for start in range(size):
+                hashes = np.zeros(len(chosen), np.uint64)
+                for end in range(start + 1, min(size, start + self.longest) + 1):
+                    hashes = hashes * HASH_STEP + letters[:, end - 1]
+                    place = np.searchsorted(self.hashes[:-1], hashes)
+                    hit = self.hashes[place] == hashes
+                    if end == start + 1:  # a letter that is no piece counts as an unknown one
+                        reach[end] += reach[start] * self.shares[np.where(hit, self.numbers[place], 0)]
+                    elif hit.any():
+                        hit = np.nonzero(hit)[0]
+                        reach[end, hit] += reach[start, hit] * self.shares[self.numbers[place[hit]]]
+            scores[chosen] = np.log(np.maximum(reach[size], 1e-300))
+        return scores
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each whole text and its probability; ``und`` without letters."""
+        found = [words_of(t or "") for t in texts]
+        known = set().union(*found)
+        new = list(known.difference(self.seen))
+        if len(self.seen) + len(new) > KEPT_WORDS:
+            self.seen.clear()
+            self.scores, new = self.scores[:0], list(known)
+        self.seen.update(zip(new, range(len(self.seen), len(self.seen) + len(new))))
+        self.scores = np.concatenate([self.scores, self.word_scores(new)])
+        return [self._likeliest(words) for words in found]
+
+    def _likeliest(self, words: list[str]) -> tuple[str, float]:
         if not words or not self.languages:
             return "und", 0.0
-        if len(self.seen) > KEPT_WORDS:
-            self.seen.clear()
-            self.scores.clear()
-        for word in set(words).difference(self.seen):
-            self.seen[word] = len(self.scores)
-            self.scores.append(tuple(self.word_score(word)))
-        total = np.zeros(len(self.languages))
-        for start in range(0, len(words), 100_000):
-            total += np.array([self.scores[self.seen[w]] for w in words[start:start + 100_000]]).sum(0)
+        total = self.scores[list(map(self.seen.__getitem__, words))].sum(0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
@@ -176,7 +206,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, column: str =
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        texts = texts.tolist()
+        parts = (shared.value.predict(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.DataFrame(chain.from_iterable(parts), columns=["lang", "score"])
 
     return documents.withColumn(column, predict("text"))
 

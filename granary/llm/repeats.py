@@ -51,14 +51,6 @@ def filed_under(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]
     return inside.argmin(1) + np.arange(len(inside)), mixed
 
 
-def _replies(docs: np.ndarray, found: np.ndarray) -> pd.DataFrame:
-    """One row per document with what was found for it."""
-    order = np.argsort(docs, kind="stable")
-    docs, found = docs[order], found[order]
-    ids, starts = np.unique(docs, return_index=True)
-    return pd.DataFrame({"doc_id": ids, "found": [part.tobytes() for part in np.split(found, starts[1:])][:len(ids)]})
-
-
 def _shared(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorts (key, doc) pairs; returns the order and which pairs have a key that several documents hold."""
     order = np.lexsort((docs, keys))
@@ -108,7 +100,7 @@ def _shared_sequences(rows: pd.DataFrame) -> pd.DataFrame:
     if rows["group"].iloc[0] >= 0:
         order, several = _shared(docs, keys)
         docs, keys = docs[order][several], keys[order][several]
-    return _replies(docs, keys)
+    return pd.DataFrame({"doc_id": docs, "found": keys.view(np.int64)})
 
 
 def _send_fragments(window: int, groups: int) -> Callable:
@@ -116,7 +108,7 @@ def _send_fragments(window: int, groups: int) -> Callable:
         for batch in batches:
             seen: set[bytes] = set()
             sent: dict[int, list[tuple]] = {}
-            settled_docs, settled_starts = [], []
+            settled = []
             batch = batch[["doc_id", "text", FOUND]].sort_values("doc_id", kind="stable")
             last, own = None, set()
             for doc_id, text, found in batch.itertuples(index=False):
@@ -127,7 +119,7 @@ def _send_fragments(window: int, groups: int) -> Callable:
                 if len(words) < window:
                     continue
                 places, sequences = filed_under(words, window)
-                wanted = np.isin(sequences[places], np.frombuffer(b"".join(found), "<u8"))
+                wanted = np.isin(sequences[places], np.asarray(found, np.int64).view(np.uint64))
                 edges = np.nonzero(np.append(True, places[1:] != places[:-1]))[0]
                 short = words.astype("<u4")
                 for start, stop in zip(edges.tolist(), np.append(edges[1:], len(places)).tolist()):
@@ -135,21 +127,17 @@ def _send_fragments(window: int, groups: int) -> Callable:
                         continue
                     data = short[start:stop + window - 1].tobytes()
                     if data in seen:
-                        settled_docs += [doc_id] * (stop - start)
-                        settled_starts += range(start, stop)
+                        settled.append((doc_id, stop - start, start))
                     else:
                         own.add(data)
                         group = int(sequences[places[start]]) % groups
                         sent.setdefault(group, []).append((doc_id, stop - start, start, data))
-            rows = [(group, np.array([f[0] for f in parts], "<i8").tobytes(), np.array([f[1] for f in parts], "<i4").tobytes(),
-                     np.array([f[2] for f in parts], "<i4").tobytes(), b"".join(f[3] for f in parts))
-                    for group, parts in sent.items()]
-            if settled_docs:
-                docs, starts = np.array(settled_docs, "<i8"), np.array(settled_starts, "<i4")
-                for group in np.unique(docs % groups):
-                    own_part = docs % groups == group
-                    rows.append((-1 - group, docs[own_part].tobytes(), b"", starts[own_part].tobytes(), b""))
-            yield pd.DataFrame(rows, columns=["group", "docs", "sizes", "starts", "data"])
+            for part in settled:
+                sent.setdefault(-1 - part[0] % groups, []).append((*part, b""))
+            yield pd.DataFrame(
+                [(group, np.array([f[0] for f in parts], "<i8").tobytes(), np.array([f[1] for f in parts], "<i8").tobytes(),
+                  np.array([f[2] for f in parts], "<i8").tobytes(), b"".join(f[3] for f in parts))
+                 for group, parts in sent.items()], columns=["group", "docs", "sizes", "starts", "data"])
     return send
 
 
@@ -173,33 +161,38 @@ def repeated_windows(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _marked_windows(window: int) -> Callable:
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
-        docs, starts = _column(rows, "docs", "<i8"), _column(rows, "starts", "<i4")
+        docs, sizes, starts = (_column(rows, name, "<i8") for name in ("docs", "sizes", "starts"))
         if rows["group"].iloc[0] >= 0:
-            sizes, words = _column(rows, "sizes", "<i4"), _column(rows, "data", "<u4")
-            lengths = sizes + window - 1
+            words, lengths = _column(rows, "data", "<u4"), sizes + window - 1
             nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             begins = np.repeat(np.cumsum(lengths) - lengths, sizes) + nth
             docs, starts = np.repeat(docs, sizes), np.repeat(starts, sizes) + nth
             marked = repeated_windows(words[begins[:, None] + np.arange(window)], docs)
             docs, starts = docs[marked], starts[marked]
-        return _replies(docs, starts.astype("<i4"))
+            # Windows that follow one another in a document are told as one run.
+            runs = np.nonzero(np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(docs)])[0]
+            sizes = np.diff(np.append(runs, len(docs)))
+            docs, starts = docs[runs], starts[runs]
+        return pd.DataFrame({"doc_id": docs, "found": starts << 32 | sizes})
     return mark
 
 
-def cut_windows(text: str | None, starts: np.ndarray, window: int) -> tuple[str | None, int, int]:
+def cut_windows(text: str | None, runs: np.ndarray, window: int) -> tuple[str | None, int, int]:
     """The text without the words under the given windows, its words before that, and the words removed.
 
+    Each of ``runs`` is the first window's place times 2**32, plus the number of windows that follow on it.
     A removed word takes the white space after it along; all else stays as it was.
     """
     if text is None:
         return None, 0, 0
     data = text.encode()
-    if not len(starts):
+    if not len(runs):
         return text, len(data.split()), 0
     words = WORD_AND_GAP.findall(data)
     change = np.zeros(len(words) + 1, np.int64)
+    starts, sizes = runs >> 32, runs & (2**32 - 1)
     np.add.at(change, starts, 1)
-    np.add.at(change, starts + window, -1)
+    np.add.at(change, starts + sizes + window - 1, -1)
     kept = np.cumsum(change[:-1]) == 0
     lead = data[:len(data) - sum(map(len, words))]
     return (lead + b"".join(compress(words, kept))).decode(), len(words), int(len(words) - kept.sum())
@@ -221,7 +214,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     usable = documents.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
 
     def gathered(sent: DataFrame, settle: Callable) -> DataFrame:
-        return (sent.groupBy("group").applyInPandas(settle, "doc_id long, found binary")
+        return (sent.groupBy("group").applyInPandas(settle, "doc_id long, found long")
                 .groupBy("doc_id").agg(F.collect_list("found").alias(FOUND)))
 
     sequences = gathered(usable.mapInPandas(_send_sequences(window, groups), SENT), _shared_sequences)
@@ -231,7 +224,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [cut_windows(t, np.frombuffer(b"" if f is None else b"".join(f), "<i4"), window) for t, f in zip(texts, found)]
+        rows = [cut_windows(t, np.asarray([] if f is None else f, np.int64), window) for t, f in zip(texts, found)]
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     cleaned = documents.join(marked, "doc_id", "left").withColumn("_cut", cut("text", FOUND))

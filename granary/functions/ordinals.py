@@ -24,7 +24,7 @@ def with_ordinal(df: DataFrame, sort_exprs: list[Column], name: str = "ordinal")
     The rows are numbered over range partitions with per-partition offsets (see
     ``granary.functions.ranking``); rows tied on every sort key may swap places.
     """
-    return ordered_position(df, [], sort_exprs, name).withColumn(name, F.col(name).cast("bigint"))
+    return ordered_position(df, [], sort_exprs, name, kind="bigint")
 
 
 def dense_ids(df: DataFrame, start: Column | int, name: str = "id") -> DataFrame:

@@ -8,26 +8,27 @@ minute holds most of them. Rows are numbered within each (range partition, group
 a group gives each piece its offset. Only that small count table (one row per partition and
 group) is windowed per group and broadcast.
 
-The ranked rows are persisted, so the counts and the numbering read the same partitions; a
-recomputed partition gets the same rows, because the range bounds are fixed for the query and
-the sort key is unique.
+The spread rows are written once to the shared folder with the number of their range partition, so
+the counts and the numbering always agree, whatever is cached, lost or computed again.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.session import written_once
+
 
 def ordered_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
-                     limit: int | None = None, partitions: int | None = None) -> DataFrame:
+                     limit: int | None = None, partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add ``name``: the 1-based position of each row in its ``group`` by ``order``.
 
     ``order`` must be unique within a group (end it with a key). Rows with a null group get no
     position and are left out. With ``limit``, only rows at position ``<= limit`` are kept.
     ``partitions`` sets the number of range partitions (default: the session's shuffle
-    partitions); the offset table has at most that many rows per group.
+    partitions); the offset table has at most that many rows per group. ``kind`` is the type of ``name``;
+    groups of more than two billion rows need ``bigint``.
     """
     present = F.lit(True)
     for column in group:
@@ -36,7 +37,7 @@ def ordered_position(df: DataFrame, group: list[str], order: list[Column], name:
     spread = df.filter(present)
     spread = (spread.repartitionByRange(partitions, *keys) if partitions
               else spread.repartitionByRange(*keys))
-    ranked = spread.withColumn("_part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = written_once(spread.withColumn("_part", F.spark_partition_id()), "ranked")
     counts = ranked.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -45,7 +46,7 @@ def ordered_position(df: DataFrame, group: list[str], order: list[Column], name:
     # One row per (range partition, group): bounded by the partition count times the groups.
     joined = ranked.join(F.broadcast(offsets), ["_part", *group], "inner")
     inner = Window.partitionBy("_part", *group).orderBy(*order)
-    out = joined.withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
+    out = joined.withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast(kind))
     if limit is not None:
         out = out.filter(F.col(name) <= limit)
     return out.drop("_part", "_offset")

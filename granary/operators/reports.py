@@ -427,7 +427,9 @@ def checksum_audit(payload: DataFrame, published: DataFrame, granule: DataFrame)
     with_pub = computed.join(published.select("uuid", F.col("published_checksum").alias("published")),
                              "uuid", "left")
     ledger_ok = (with_pub.join(ledger, "uuid", "left")
-                 .groupBy("uuid").agg(F.bool_or(F.col("_ledger") == F.col("computed")).alias("ledger_ok")))
+                 .groupBy("uuid").agg(F.bool_or(F.col("_ledger").eqNullSafe(F.col("computed"))).alias("_same"),
+                                     F.count("_ledger").alias("_known"))
+                 .select("uuid", F.when(F.col("_known") > 0, F.col("_same")).alias("ledger_ok")))
     return with_pub.join(ledger_ok, "uuid", "left").select(
         "uuid", "computed", "published",
         _equal_ignoring_case(F.col("computed"), F.col("expected_checksum")).alias("expected_ok"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from granary import schemas
 from granary.functions.ordinals import dense_ids
 from granary.operators.reports import normalize_status
+from granary.session import written_once
 from granary.sources.csv_files import csv_cells
 
 
@@ -238,9 +238,8 @@ def csv_changes(upsert_files: DataFrame, table_name: str) -> tuple[DataFrame, Da
     schema = schemas.TABLES[table_name]
     key = schemas.KEYS[table_name]
     files = upsert_files.filter(F.col("target_table") == table_name)
-    # Parsed once and persisted: the cells feed the file checks, the keys and the values.
-    cells = (csv_cells(files).join(files.select("file_name", "uploaded_at"), "file_name")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    # Parsed and written once: the cells feed the file checks, the keys and the values.
+    cells = written_once(csv_cells(files).join(files.select("file_name", "uploaded_at"), "file_name"), "cells")
     types = F.create_map(*[x for f in schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
     ok_cell = F.lit(False)
     for f in schema.fields:

@@ -32,18 +32,15 @@ DEFAULT_TODAY = "2025-05-04"
 PLAN_COLUMNS = ["date_handled", "run_order", "position", "uuid", "title", "reason", "download_url"]
 
 
-def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
-              days_gap: int = DAYS_GAP, lookback_days: int = LOOKBACK_DAYS,
-              max_downloads: int | None = None, allow_repeat: bool = False,
-              retry_statuses=selection.RETRY_STATUSES, base_url: str = DEFAULT_BASE_URL,
-              platform: str = selection.PLATFORM, processing_level: str = selection.PROCESSING_LEVEL,
-              rule: list[str] | None = DEFAULT_TILE_RULE, deduplicated: bool = False) -> DataFrame:
-    """The plan rows with the ingestion time of each product's latest listing.
+def planned_products(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
+                     days_gap: int = DAYS_GAP, lookback_days: int = LOOKBACK_DAYS, allow_repeat: bool = False,
+                     retry_statuses=selection.RETRY_STATUSES, platform: str = selection.PLATFORM,
+                     processing_level: str = selection.PROCESSING_LEVEL,
+                     rule: list[str] | None = DEFAULT_TILE_RULE, deduplicated: bool = False) -> DataFrame:
+    """The products a run downloads, each with its handled day and reason, before they are put in order.
 
     ``deduplicated`` says ``products`` already holds one latest listing per uuid.
     """
-    if max_downloads is not None and max_downloads < 0:
-        raise ValueError("max_downloads must not be negative")
     days = run_days(today, days_gap, lookback_days)
     first = min(d for d, _ in days)
     last = max(d for d, _ in days) + dt.timedelta(days=1)
@@ -54,12 +51,22 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY,
     else:
         eligible = selection.latest_if(products, row_ok, ["title", "ingestion_date"])
     placed = selection.claim_day(eligible, days)
-    reasoned = selection.with_reason(placed, granule, retry_statuses, allow_repeat)
+    return selection.with_reason(placed, granule, retry_statuses, allow_repeat)
+
+
+def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY, max_downloads: int | None = None,
+              base_url: str = DEFAULT_BASE_URL, **options) -> DataFrame:
+    """The plan rows with the ingestion time of each product's latest listing.
+
+    ``options`` are those of ``planned_products``.
+    """
+    if max_downloads is not None and max_downloads < 0:
+        raise ValueError("max_downloads must not be negative")
     # Ordered by ingestion time then uuid, numbered over range partitions, so a busy day (or a
     # busy minute) spreads over many tasks.
     positioned = ordered_position(
-        reasoned, ["date_handled"], [F.col("ingestion_date").asc(), F.col("uuid").asc()],
-        limit=max_downloads)
+        planned_products(products, granule, today, **options), ["date_handled"],
+        [F.col("ingestion_date").asc(), F.col("uuid").asc()], limit=max_downloads)
     return positioned.select(
         "date_handled", F.col("run_order").cast("int").alias("run_order"), "position", "uuid",
         "title", "reason", download_url("uuid", base_url).alias("download_url"), "ingestion_date")

@@ -55,7 +55,12 @@ class LedgerTable:
         return tb.update_by_key(self.frame(), batch, self.key)
 
     def delete(self, *keys) -> DataFrame:
-        """The table without the rows of ``keys``."""
+        """The table without the rows of ``keys``.
+
+        Jobs are deleted with ``granary.operators.tables.delete_jobs``, which needs the tables that may name them.
+        """
+        if self.table == "job":
+            raise ValueError("jobs may still be referred to: use delete_jobs with the granule and job_log tables")
         doomed = self.spark.createDataFrame([(k,) for k in keys],
                                             f"{self.key} {schemas.TABLES[self.table][self.key].dataType.simpleString()}")
         return tb.delete_by_key(self.frame(), doomed, self.key)

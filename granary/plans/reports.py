@@ -336,7 +336,7 @@ WITH p AS (SELECT uuid, fetched_at,
            FROM checksum_response),
 pub AS (SELECT uuid, upper(arg_max(v, fetched_at) FILTER (WHERE v IS NOT NULL)) published FROM p GROUP BY uuid),
 c AS (SELECT uuid, upper(md5(content)) computed, expected_checksum FROM payload),
-led AS (SELECT c.uuid, bool_or(upper(g.checksum) = c.computed) ok
+led AS (SELECT c.uuid, bool_or(coalesce(upper(g.checksum) = c.computed, false)) ok
         FROM c JOIN granule g ON g.uuid = c.uuid AND g.checksum IS NOT NULL GROUP BY c.uuid)
 SELECT c.uuid, c.computed, pub.published, c.computed = upper(c.expected_checksum) expected_ok,
        c.computed = pub.published published_ok, led.ok ledger_ok

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall-clock times, adaptive execution, no web UI.
 RECOMMENDED_CONF = {
@@ -71,6 +71,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return as_uri(f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}")
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: fixed rows that no cache or rerun can change."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 

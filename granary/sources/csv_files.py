@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 
 from granary.session import ship_to_executors
 
+csv.field_size_limit(2**31 - 1)  # a field may be as long as a column value
+
 CELL_SCHEMA = "file_name string, row_number int, column string, value string"
 
 
@@ -27,7 +30,10 @@ def parse_csv_document(text: str) -> tuple[list[str], list[list[str]]]:
     """
     if text.startswith("\ufeff"):
         text = text[1:]
-    records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
+    # The csv module ends records at a lone CR too, so such a CR is replaced while the text is parsed.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    marked = re.sub(r"\r(?!\n)", stand_in, text)
+    records = [[f.replace(stand_in, "\r") for f in r] for r in csv.reader(io.StringIO(marked, newline="")) if r]
     if not records:
         return [], []
     header, data = records[0], records[1:]
@@ -48,7 +54,8 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["row_number"].append(number)
                     out["column"].append(column)
                     out["value"].append(value)
-        yield pd.DataFrame(out).astype({"row_number": "int32"})
+        if out["file_name"]:  # a file may have a header only
+            yield pd.DataFrame(out).astype({"row_number": "int32"})
 
 
 def csv_cells(files: DataFrame) -> DataFrame:

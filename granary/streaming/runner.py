@@ -21,13 +21,13 @@ from granary import schemas
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they land in ``folder``.
 
-    Files named ``<name>.parquet`` (the stored table) or placed under ``<folder>/<name>/`` are
-    both picked up; each file is read once, oldest first.
+    The stored table ``<name>.parquet``, a single file or a folder of part files, and files named
+    ``<name>-*.parquet`` are picked up; each file is read once, oldest first.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}{{,-*}}.parquet")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -101,9 +101,11 @@ def test_reasons(spark):
     assert len(reasons(allow_repeat=True)) == 7
 
 
-def test_plan_is_lazy(spark, sf_dir):
+def test_plan_keeps_its_rows_without_the_cache(spark, sf_dir):
     plan = dp.download_plan_job(spark, sf_dir)
-    assert plan.select(F.count("*")).first()[0] == plan.count()
+    before = sorted(plan.collect())
+    spark.catalog.clearCache()
+    assert before and sorted(plan.collect()) == before
 
 
 def test_catch_up_runs_matches_sql(spark, sf_dir, duck):

@@ -26,8 +26,8 @@ def test_bucketed_plan_matches_and_skips_uuid_shuffles(spark, sf_dir):
     b_products, b_granule = bucketed_tables(spark, f"products_{suffix}", f"granule_{suffix}")
     plan = dp.download_plan(b_products, b_granule)
     assert sorted(plan.collect()) == sorted(dp.download_plan(products, granule).collect())
-    physical = _physical_plan(plan)
+    physical = _physical_plan(dp.planned_products(b_products, b_granule))
     assert "Bucketed: true" in physical
     assert "Exchange hashpartitioning(uuid" not in physical
-    unbucketed = _physical_plan(dp.download_plan(products, granule))
+    unbucketed = _physical_plan(dp.planned_products(products, granule))
     assert "Exchange hashpartitioning(uuid" in unbucketed

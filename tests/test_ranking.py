@@ -43,3 +43,15 @@ def test_limit_keeps_first_rows_per_group(spark):
     counts = {r.day: r["count"] for r in got.groupBy("day").count().collect()}
     assert counts == {"2025-03-14": 10, "2025-03-15": 10}
     assert sorted(r.position for r in got.filter(F.col("day") == "2025-03-15").collect()) == list(range(1, 11))
+
+
+def test_positions_survive_a_cleared_cache_and_see_new_files(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    _rows(spark).write.parquet(path)
+    order = [F.col("ts").asc(), F.col("uuid").asc()]
+    ranked = ordered_position(spark.read.parquet(path), ["day"], order, partitions=16)
+    before = sorted(ranked.collect())
+    spark.catalog.clearCache()
+    assert sorted(ranked.collect()) == before and len(before) == 4000
+    _rows(spark, 10, 0).withColumn("uuid", F.concat(F.lit("new"), "uuid")).write.mode("append").parquet(path)
+    assert ordered_position(spark.read.parquet(path), ["day"], order).count() == 4010

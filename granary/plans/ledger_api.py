@@ -54,15 +54,18 @@ class LedgerTable:
         batch = tb.update_batch(self.spark, [(key, values)], self.key, schemas.TABLES[self.table])
         return tb.update_by_key(self.frame(), batch, self.key)
 
-    def delete(self, *keys) -> DataFrame:
+    def delete(self, *keys, referrers: list[tuple[DataFrame, str]] | None = None) -> DataFrame:
         """The table without the rows of ``keys``.
 
-        Jobs are deleted with ``granary.operators.tables.delete_jobs``, which needs the tables that may name them.
+        To delete jobs, name the tables and columns that may refer to them as ``referrers``; a job that a
+        row still names is not deleted, and this fails.
         """
-        if self.table == "job":
-            raise ValueError("jobs may still be referred to: use delete_jobs with the granule and job_log tables")
+        if self.table == "job" and not referrers:
+            raise ValueError("rows may still refer to these jobs: give the tables that name jobs as referrers")
         doomed = self.spark.createDataFrame([(k,) for k in keys],
                                             f"{self.key} {schemas.TABLES[self.table][self.key].dataType.simpleString()}")
+        if self.table == "job":
+            return tb.delete_jobs(self.frame(), doomed, referrers)
         return tb.delete_by_key(self.frame(), doomed, self.key)
 
     def post_csv(self, upsert_files: DataFrame) -> tuple[DataFrame, DataFrame]:

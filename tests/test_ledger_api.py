@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from granary.plans.ledger_api import LedgerTable
@@ -29,5 +30,12 @@ def test_row_api_round_trip(spark, small_dir):
     assert grown.frame().count() == total + 1
     new_row = grown.get_all({"job_name": "manual"}).collect()[0]
     assert (new_row.status, new_row.needs_review, new_row.review_number) == ("STARTED", True, 0)
-    shrunk = grown.commit(grown.delete(new_row.id), f"{folder}/v3")
+    granule = LedgerTable(spark, table_path(small_dir, "granule"), "granule").frame()
+    named = [(granule, "downloader_job_id")]
+    in_use = granule.filter("downloader_job_id IS NOT NULL").first().downloader_job_id
+    with pytest.raises(ValueError):
+        grown.delete(in_use, referrers=named)
+    with pytest.raises(ValueError):
+        grown.delete(new_row.id)
+    shrunk = grown.commit(grown.delete(new_row.id, referrers=named), f"{folder}/v3")
     assert shrunk.frame().count() == total

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from granary.llm.common import read
+from granary.llm.common import read, stage
 from granary.llm.tokens import PieceEncoder, default_tokenizer
 from granary.session import ship_to_executors
 
@@ -35,8 +35,10 @@ def context_limit_totals(histogram: DataFrame) -> DataFrame:
     ``kept_tokens`` of the next lower one plus the difference for each longer document.
 
     Suffix sums run within strides of lengths and then over the strides' totals, so no task sorts
-    the whole histogram.
+    the whole histogram. The histogram is written once first, since it is read three times and costs
+    far more to make than to read.
     """
+    histogram = stage(histogram, "length-histogram")
     strides = histogram.withColumn("stride", F.floor(F.col("length") / STRIDE))
     tokens = F.col("length") * F.col("documents")
     above = Window.orderBy(F.desc("stride")).rowsBetween(Window.unboundedPreceding, -1)

@@ -14,38 +14,39 @@ from pyspark.sql import functions as F
 from granary.llm.common import read
 from granary.llm.vectors import search_blocks, usable_vectors
 
-FIRST_DEPTH = 16  # list entries read before the first stop test; each later step reads four times as far
+FIRST_DEPTH = 16  # list entries read before the first stop test; each later step reads twice as far
 
 
 def top_products(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
     """Each query's k points with another id and the largest integer product, ties to the smaller id."""
-    whole = np.abs(points).max() * np.abs(queries).max() * points.shape[1]
-    kind = np.float64 if whole < 2**53 else np.int64  # doubles hold such products exactly, and multiply faster
+    whole = int(np.abs(points).max()) * int(np.abs(queries).max()) * points.shape[1]
+    # Floating-point numbers hold products below these sizes exactly, and multiply faster.
+    kind = np.float32 if whole < 2**24 else np.float64 if whole < 2**53 else np.int64
     points, queries = points.astype(kind), queries.astype(kind)
-    lists = np.argsort(points, axis=0, kind="stable").T  # vector numbers per dimension, smallest component first
-    names = np.arange(points.shape[1])
+    rising = np.argsort(points, axis=0, kind="stable").T.astype(np.int32)  # vector numbers, smallest component first
+    lists = np.stack([rising[:, ::-1], rising])  # a negative weight favours small components
     found = []
     for number, query in enumerate(queries):
-        used = names[query != 0]
-        rising = query[used] < 0  # a negative weight favours small components
+        used = np.flatnonzero(query)
+        side = (query[used] < 0).astype(int)
         met = ids == query_ids[number]
         chosen, scores = np.zeros(0, np.int64), np.zeros(0, kind)
         read_to, depth = 0, FIRST_DEPTH
-        while read_to < len(points):
-            depth = min(depth, len(points))
-            places = np.arange(read_to, depth)
-            entries = np.where(rising[:, None], lists[used][:, places], lists[used][:, len(points) - 1 - places])
-            fresh = np.zeros(len(points), bool)
-            fresh[entries.ravel() if len(used) else places] = True
-            fresh = np.nonzero(fresh & ~met)[0]
-            met[fresh] = True
-            chosen, scores = np.append(chosen, fresh), np.append(scores, points[fresh] @ query)
+        while not met.all():
+            entries = lists[side, used, read_to:depth]
+            before = met.copy()
+            met[entries if len(used) else slice(None)] = True  # without weights, all products are zero
+            fresh = np.flatnonzero(met != before)
+            products = points[fresh] @ query
+            if len(scores) == k:
+                rivals = products >= scores[-1]
+                fresh, products = fresh[rivals], products[rivals]
+            chosen, scores = np.append(chosen, fresh), np.append(scores, products)
             order = np.lexsort((ids[chosen], -scores))[:k]
             chosen, scores = chosen[order], scores[order]
-            bound = (points[entries[:, -1], used] * query[used]).sum() if len(used) else 0
-            if len(scores) == k and scores[-1] > bound:
+            if len(used) and len(scores) == k and scores[-1] > points[entries[:, -1], used] @ query[used]:
                 break
-            read_to, depth = depth, 4 * depth
+            read_to, depth = depth, 2 * depth
         found.append((np.full(len(chosen), number), ids[chosen], scores.astype(np.int64)))
     return tuple(map(np.concatenate, zip(*found)))
 

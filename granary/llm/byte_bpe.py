@@ -11,6 +11,8 @@ from __future__ import annotations
 import base64
 import json
 import os
+import zlib
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -19,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.common import read
-from granary.llm.tokens import SPLIT
+from granary.llm.tokens import split_pieces
 from granary.session import ship_to_executors
 
-BUCKETS = 65536
+BUCKETS = 4096
 NO_MERGE = 2**31 - 1
-CHUNK_BYTES = 32_000_000  # text that shares one table of encoded pieces
+CHUNK_BYTES = 24_000_000  # text that shares one table of encoded pieces
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -54,10 +56,15 @@ def _let(value: Column, body) -> Column:
 def fold_merges(piece: Column, ranks: dict[str, int]) -> Column:
     """The token ids of a non-empty piece given as hexadecimal bytes: the lowest-ranked pair merges first.
 
-    The state keeps the parts and the rank of each neighbouring pair, so a merge looks up only the two
-    pairs that it changes.
+    The rank map stands in the expression once, since every task has to unpack each copy of it.
+    """
+    return _let(rank_literal(ranks), lambda table: _fold_with(piece, table))
+
+
+def _fold_with(piece: Column, table: Column) -> Column:
+    """The fold itself. Its state keeps the parts and the rank of each neighbouring pair, so a merge looks up
+    only the two pairs that it changes.
     """
-    table = rank_literal(ranks)
     size = (F.length(piece) / 2).cast("int")
     parts = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(piece, i * 2 + 1, F.lit(2)))
     pairs = F.transform(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0))), lambda i: F.substring(piece, i * 2 + 1, F.lit(4)))
@@ -86,33 +93,52 @@ def fold_merges(piece: Column, ranks: dict[str, int]) -> Column:
     return _ranks_of(F.when(size == 1, parts).otherwise(folded), table)
 
 
+def _numbered(chunk: pd.DataFrame) -> tuple[dict[str, int], list[np.ndarray]]:
+    """The distinct pieces of a chunk's packed texts, numbered as met, and each text as piece numbers."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    texts = [np.array([numbers[piece] for piece in split_pieces(zlib.decompress(packed).decode())], "<i4")
+             for packed in chunk["packed"]]
+    return numbers, texts
+
+
 def encode_documents(documents: DataFrame, ranks: dict[str, int]) -> DataFrame:
     """(doc_id, ids) of every whole text, without special tokens; a null text has no ids.
 
-    Rows with repeated or null ids are encoded like any other.
+    Rows with repeated or null ids are encoded like any other. Texts travel compressed. A piece's ids
+    come back under its place among the sorted pieces of the chunk, so the piece itself travels only once.
     """
     ship_to_executors(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, int(size // CHUNK_BYTES))
-    dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
     kind = dict(documents.dtypes)["doc_id"]
 
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress((text or "").encode(), 1) for text in texts], dtype=object)
+
+    dealt = documents.select("doc_id", pack("text").alias("packed"),
+                             F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
+
     def pieces(chunk: pd.DataFrame) -> pd.DataFrame:
-        found: set[str] = set()
-        for text in chunk["text"]:
-            found.update(SPLIT.findall(text or ""))
-        return pd.DataFrame({"chunk": int(chunk["chunk"].iloc[0]), "piece": list(found)})
+        found = sorted(_numbered(chunk)[0])
+        return pd.DataFrame({"place": (int(chunk["chunk"].iloc[0]) << 32) + np.arange(len(found)), "piece": found})
 
     def apply(chunk: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
-        ids = {piece: np.asarray(found, "<i4").tobytes() for piece, found in zip(encoded["piece"], encoded["ids"])}
-        texts = (b"".join(map(ids.__getitem__, SPLIT.findall(text or ""))) for text in chunk["text"])
-        return pd.DataFrame({"doc_id": chunk["doc_id"], "ids": [np.frombuffer(t, "<i4") for t in texts]})
-
-    # Each piece comes with the chunks that hold it, one entry per chunk at most.
-    distinct = (dealt.groupBy("chunk").applyInPandas(pieces, "chunk int, piece string")
-                .groupBy("piece").agg(F.collect_list("chunk").alias("chunks")))
-    encoded = (distinct.withColumn("ids", fold_merges(F.hex("piece"), ranks))
-               .select(F.explode("chunks").alias("chunk"), "piece", "ids"))
+        numbers, texts = _numbered(chunk)
+        ids = [b""] * len(numbers)
+        encoded = encoded.sort_values("place")
+        for piece, found in zip(sorted(numbers), encoded["ids"], strict=True):
+            ids[numbers[piece]] = np.asarray(found, "<i4").tobytes()
+        return pd.DataFrame({"doc_id": chunk["doc_id"],
+                             "ids": [np.frombuffer(b"".join(map(ids.__getitem__, text.tolist())), "<i4") for text in texts]})
+
+    # Each piece comes with its places: one per chunk that holds it.
+    distinct = (dealt.groupBy("chunk").applyInPandas(pieces, "place long, piece string")
+                .groupBy("piece").agg(F.collect_list("place").alias("places")))
+    encoded = (distinct.select("places", fold_merges(F.hex("piece"), ranks).alias("ids"))
+               .select(F.explode("places").alias("place"), "ids")
+               .select(F.shiftright("place", 32).cast("int").alias("chunk"), F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("place"), "ids"))
     return dealt.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInPandas(apply, f"doc_id {kind}, ids array<int>")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 
 import regex
@@ -16,10 +17,20 @@ import tiktoken
 # The public split pattern of this vocabulary family; white space is spelled out as Unicode's White_Space.
 SPACE = r"\t-\r\x85\p{Z}"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# The same pattern for text of ASCII and Latin letters alone, which the standard library splits twice as fast.
+LATIN = "A-Za-zÀ-ÖØ-öø-ƺ"
+LATIN_TEXT = re.compile(rf"[\t-\r -~{LATIN}]*")
+LATIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\t-\r {LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 KEPT_PIECES = 500_000  # pieces a worker remembers before it starts afresh
 KEPT_LETTERS = 40  # longer pieces are encoded each time
 
 
+def split_pieces(text: str | None) -> list[str]:
+    """The matches of the split pattern; together they are the text."""
+    text = text or ""
+    return (LATIN_SPLIT if LATIN_TEXT.fullmatch(text) else SPLIT).findall(text)
+
+
 class PieceEncoder(dict):
     """Token ids of whole texts as little-endian unsigned 32-bit numbers, without special tokens.
 
@@ -50,7 +61,7 @@ class PieceEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         if len(self) > KEPT_PIECES:
             self.clear()
-        return b"".join(map(self.__getitem__, SPLIT.findall(text or "")))
+        return b"".join(map(self.__getitem__, split_pieces(text)))
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> str:

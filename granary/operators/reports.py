@@ -435,3 +435,70 @@ def checksum_audit(payload: DataFrame, published: DataFrame, granule: DataFrame)
         _equal_ignoring_case(F.col("computed"), F.col("expected_checksum")).alias("expected_ok"),
         _equal_ignoring_case(F.col("computed"), F.col("published")).alias("published_ok"),
         "ledger_ok")
+
+
+# --- replays, logged exceptions and archive gaps ------------------------------------------------------
+
+
+def listings_as_of(products: DataFrame, run_date: dt.date) -> DataFrame:
+    """Each product's latest listing among those made by the end of ``run_date``.
+
+    A run lists the catalogue while it works, so it sees that whole day. The result has the columns of
+    ``products`` and can stand in for it when an earlier run is planned again.
+    """
+    seen = products.filter(F.col("listed_at") < F.lit(run_date + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    others = [c for c in products.columns if c not in ("uuid", "listed_at")]
+    latest = seen.groupBy("uuid").agg(F.max(F.struct("listed_at", *others)).alias("_latest"))
+    return latest.select("uuid", "_latest.*").select(products.columns)
+
+
+def exception_hotspots(job_log: DataFrame, job: DataFrame) -> DataFrame:
+    """Logged exceptions per type and raising file: traces, jobs, failed jobs, first and last time.
+
+    The file is the one in a trace's last frame, and the type is what stands before the first colon of the
+    first unindented line after it. A part that a trace lacks is null. Counts are first made per job, so a
+    frequent exception is spread over its jobs.
+    """
+    mark = "Traceback (most recent call last):"
+    lines = F.split("details", r"\r?\n")
+    traces = (job_log.filter(F.col("details").contains(mark)).select("job_id", "logged_at", lines.alias("lines"))
+              .filter(F.array_contains("lines", mark))
+              .withColumn("at", F.array_max(F.transform("lines", lambda line, i: F.when(line.rlike(r'^\s*File "'), i)))))
+    frame = F.get("lines", F.col("at"))
+    after = F.filter("lines", lambda line, i: (i > F.col("at")) & line.rlike(r"^\S"))
+    per_job = (traces.select("job_id", "logged_at", F.substring_index(F.get(after, F.lit(0)), ":", 1).alias("exception"),
+                             F.when(frame.rlike('".*"'), F.regexp_extract(frame, '"([^"]*)"', 1)).alias("raised_in"))
+               .groupBy("exception", "raised_in", "job_id")
+               .agg(F.count("*").alias("n"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last")))
+    failed = job.filter(F.col("status") == "FAILED").select(F.col("id").alias("job_id"), F.lit(1).alias("failed")).distinct()
+    return per_job.join(failed, "job_id", "left").groupBy("exception", "raised_in").agg(
+        F.sum("n").alias("traces"), F.count("job_id").alias("jobs"), F.count("failed").alias("failed_jobs"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+
+
+def _tile_and_day(df: DataFrame) -> DataFrame:
+    """(uuid, tile, day) from titles that name a map tile and a sensing day; other rows are left out."""
+    start = F.instr("title", "_MSIL1C_")
+    digits = F.when(start > 0, F.substring(F.col("title"), start + 8, F.lit(8)))
+    day = F.when(digits.rlike("^[0-9]{8}$"), F.regexp_replace(digits, "^(....)(..)(..)$", "$1-$2-$3")).try_cast("date")
+    tile = F.nullif(F.regexp_extract("title", "_T([0-9]{2}[A-Z]{3})_", 1), F.lit(""))
+    return df.select("uuid", tile.alias("tile"), day.alias("day")).filter("tile IS NOT NULL AND day IS NOT NULL")
+
+
+def tile_archive_gaps(granule: DataFrame, products: DataFrame, min_days: int = 5) -> DataFrame:
+    """Per map tile: spans of over ``min_days`` days between archived images, and the products that could fill them.
+
+    Listed products meet the gaps on tile and day, one row per day of a gap, so a busy tile's products
+    are not compared with each of its gaps.
+    """
+    archived = granule.filter(F.col("download_status").isin("SUCCESS", "ARCHIVED"))
+    series = Window.partitionBy("tile").orderBy("gap_start")
+    gaps = (_tile_and_day(archived).select("tile", F.col("day").alias("gap_start")).distinct()
+            .withColumn("gap_end", F.lead("gap_start").over(series))
+            .withColumn("days", F.date_diff("gap_end", "gap_start")).filter(F.col("days") > min_days))
+    inside = gaps.filter("days > 1").select("tile", "gap_start", F.explode(
+        F.sequence(F.date_add("gap_start", 1), F.date_sub("gap_end", 1))).alias("day"))
+    listed = _tile_and_day(products).distinct().join(archived.select("uuid"), "uuid", "left_anti")
+    fillable = listed.join(inside, ["tile", "day"]).groupBy("tile", "gap_start").agg(F.countDistinct("uuid").alias("fillable"))
+    return gaps.join(fillable, ["tile", "gap_start"], "left").select(
+        "tile", "gap_start", "gap_end", "days", F.coalesce("fillable", F.lit(0)).cast("bigint").alias("fillable"))

@@ -9,6 +9,8 @@ error bounds instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -407,3 +409,59 @@ led AS (SELECT uuid, list_sort(list_distinct(list(download_status))) s FROM gran
 SELECT l.uuid, l.last_job_id, l.last_error_code, l.last_error_message, l.attempts, coalesce(led.s, []) ledger_statuses
 FROM last l LEFT JOIN led ON led.uuid = l.uuid WHERE l.status = 'ERROR'
 """
+
+
+def listings_as_of_job(spark, tables_dir, run_date="2025-04-20"):
+    """The catalogue as a run on ``run_date`` saw it."""
+    return r.listings_as_of(*_t(spark, tables_dir, "products"), run_date=dt.date.fromisoformat(run_date))
+
+
+LISTINGS_AS_OF_SQL = """
+SELECT * FROM products WHERE listed_at < TIMESTAMP '2025-04-21'
+QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY listed_at DESC) = 1
+"""
+
+
+def exception_hotspots_job(spark, tables_dir):
+    """Logged exceptions per type and raising file."""
+    return r.exception_hotspots(*_t(spark, tables_dir, "job_log", "job"))
+
+
+EXCEPTION_HOTSPOTS_SQL = r"""
+WITH numbered AS (SELECT row_number() OVER () AS trace, job_id, logged_at, string_split_regex(details, '\r?\n') AS lines
+                  FROM job_log),
+traces AS (SELECT * FROM numbered WHERE list_contains(lines, 'Traceback (most recent call last):')),
+line AS (SELECT trace, unnest(lines) AS line, generate_subscripts(lines, 1) AS n FROM traces),
+frame AS (SELECT trace, max(n) AS n, arg_max(line, n) AS line FROM line
+          WHERE regexp_matches(line, '^\s*File "') GROUP BY trace),
+raised AS (SELECT line.trace, arg_min(line.line, line.n) AS line FROM line JOIN frame USING (trace)
+           WHERE line.n > frame.n AND regexp_matches(line.line, '^\S') GROUP BY line.trace)
+SELECT split_part(raised.line, ':', 1) AS exception,
+       CASE WHEN len(string_split(frame.line, '"')) > 2 THEN split_part(frame.line, '"', 2) END AS raised_in,
+       count(*) AS traces, count(DISTINCT job_id) AS jobs,
+       count(DISTINCT job_id) FILTER (WHERE job_id IN (SELECT id FROM job WHERE status = 'FAILED')) AS failed_jobs,
+       min(logged_at) AS first_seen, max(logged_at) AS last_seen
+FROM traces LEFT JOIN frame USING (trace) LEFT JOIN raised USING (trace) GROUP BY ALL
+"""
+
+
+def tile_archive_gaps_job(spark, tables_dir, min_days=5):
+    """Gaps in each map tile's archived images, and how many listed products could fill them."""
+    return r.tile_archive_gaps(*_t(spark, tables_dir, "granule", "products"), min_days=min_days)
+
+
+TILE_ARCHIVE_GAPS_SQL = r"""
+WITH image AS (
+  SELECT uuid, archived, nullif(regexp_extract(title, '_T(\d\d[A-Z]{3})_', 1), '') AS tile,
+         TRY_CAST(try_strptime(substr(title, strpos(title, '_MSIL1C_') + 8, 8), '%Y%m%d') AS DATE) AS day
+  FROM (SELECT uuid, title, true AS archived FROM granule WHERE download_status IN ('SUCCESS', 'ARCHIVED')
+        UNION ALL SELECT uuid, title, false FROM products)
+  WHERE strpos(title, '_MSIL1C_') > 0),
+series AS (SELECT tile, day AS gap_start, lead(day) OVER (PARTITION BY tile ORDER BY day) AS gap_end
+           FROM (SELECT DISTINCT tile, day FROM image WHERE archived AND tile IS NOT NULL AND day IS NOT NULL)),
+listed AS (SELECT * FROM image WHERE NOT archived AND NOT EXISTS (
+             SELECT 1 FROM granule g WHERE g.uuid = image.uuid AND g.download_status IN ('SUCCESS', 'ARCHIVED')))
+SELECT s.tile, gap_start, gap_end, gap_end - gap_start AS days, count(DISTINCT uuid) AS fillable
+FROM series s LEFT JOIN listed l ON l.tile = s.tile AND l.day > gap_start AND l.day < gap_end
+WHERE gap_end - gap_start > 5 GROUP BY ALL
+"""

@@ -36,6 +36,9 @@ CASES = [
     (rp.checksum_feed_job, rp.CHECKSUM_FEED_SQL),
     (rp.checksum_audit_job, rp.CHECKSUM_AUDIT_SQL),
     (rp.transfer_retry_plan_job, rp.TRANSFER_RETRY_PLAN_SQL),
+    (rp.listings_as_of_job, rp.LISTINGS_AS_OF_SQL),
+    (rp.exception_hotspots_job, rp.EXCEPTION_HOTSPOTS_SQL),
+    (rp.tile_archive_gaps_job, rp.TILE_ARCHIVE_GAPS_SQL),
 ]
 
 

@@ -9,6 +9,8 @@ occurs in several documents, so the work runs in two rounds of bounded groups:
    group sorts its suffixes into a tree cut off at the window's length; a node at that depth is a
    repeat, and every window below it but those of the smallest document is marked.
 
+A sequence that very many fragments share would fill one group. Its windows are filed under all their words
+instead, so that only equal windows meet, wherever a name or number within a common sentence differs.
 Equal fragments within a batch are settled before anything is sent, so a passage that a third of the
 corpus shares costs a group one fragment per batch.
 """
@@ -31,6 +33,8 @@ from granary.session import ship_to_executors
 
 PREFIX = 5  # words in the sequence that a window is filed under
 GROUP_BYTES = 8_000_000  # text per group
+LARGE = 20_000  # fragments of one sequence from which on its windows are filed under all their words
+COUNTED = 64  # one document in so many is read to find those sequences
 WORD_AND_GAP = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 FOUND = "_found"  # what a document is told, beside columns of its own
 SENT = "group long, docs binary, sizes binary, starts binary, data binary"
@@ -41,12 +45,18 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def filed_under(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the place of the word sequence it is filed under; and all sequences' hashes."""
-    mixed = np.zeros(len(words) - PREFIX + 1, np.uint64)
-    for i in range(PREFIX):
+def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each run of ``length`` words."""
+    mixed = np.zeros(len(words) - length + 1, np.uint64)
+    for i in range(length):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(mixed)]
         mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def filed_under(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the place of the word sequence it is filed under; and all sequences' hashes."""
+    mixed = sequence_hashes(words, PREFIX)
     inside = sliding_window_view(mixed, window - PREFIX + 1)
     return inside.argmin(1) + np.arange(len(inside)), mixed
 
@@ -61,6 +71,24 @@ def _shared(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, several[run]
 
 
+def _large_sequences(documents: DataFrame, window: int) -> np.ndarray:
+    """The hashes of sequences with about ``LARGE`` fragments or more, in order, and a 0 after them.
+
+    They are estimated from a share of the documents. They decide only how windows are grouped, not which repeat.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            filed = [filed_under(words, window) for words in map(word_hashes, batch["text"]) if len(words) >= window]
+            if filed:
+                keys, counts = np.unique(np.concatenate([s[np.unique(p)] for p, s in filed]), return_counts=True)
+                yield pd.DataFrame({"key": keys.view(np.int64), "fragments": counts})
+
+    counted = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0).select("text")
+    rows = (counted.mapInPandas(count, "key long, fragments long").groupBy("key").agg(F.sum("fragments").alias("fragments"))
+            .filter(F.col("fragments") * COUNTED >= LARGE).select("key").collect())
+    return np.append(np.sort(np.array([r.key for r in rows], np.int64).view(np.uint64)), np.uint64(0))
+
+
 def _send_sequences(window: int, groups: int) -> Callable:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,7 +131,7 @@ def _shared_sequences(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": docs, "found": keys.view(np.int64)})
 
 
-def _send_fragments(window: int, groups: int) -> Callable:
+def _send_fragments(window: int, groups: int, large: np.ndarray) -> Callable:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: set[bytes] = set()
@@ -119,8 +147,12 @@ def _send_fragments(window: int, groups: int) -> Callable:
                 if len(words) < window:
                     continue
                 places, sequences = filed_under(words, window)
-                wanted = np.isin(sequences[places], np.asarray(found, np.int64).view(np.uint64))
-                edges = np.nonzero(np.append(True, places[1:] != places[:-1]))[0]
+                keys = sequences[places]
+                wanted = np.isin(keys, np.asarray(found, np.int64).view(np.uint64))
+                single = large[np.searchsorted(large[:-1], keys)] == keys
+                if single.any():
+                    keys = np.where(single, sequence_hashes(words, window), keys)
+                edges = np.nonzero(np.append(True, (places[1:] != places[:-1]) | single[1:]))[0]
                 short = words.astype("<u4")
                 for start, stop in zip(edges.tolist(), np.append(edges[1:], len(places)).tolist()):
                     if not wanted[start]:
@@ -130,7 +162,7 @@ def _send_fragments(window: int, groups: int) -> Callable:
                         settled.append((doc_id, stop - start, start))
                     else:
                         own.add(data)
-                        group = int(sequences[places[start]]) % groups
+                        group = int(keys[start]) % groups
                         sent.setdefault(group, []).append((doc_id, stop - start, start, data))
             for part in settled:
                 sent.setdefault(-1 - part[0] % groups, []).append((*part, b""))
@@ -212,6 +244,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, int(size // GROUP_BYTES))
     usable = documents.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    large = _large_sequences(usable, window)
 
     def gathered(sent: DataFrame, settle: Callable) -> DataFrame:
         return (sent.groupBy("group").applyInPandas(settle, "doc_id long, found long")
@@ -219,7 +252,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     sequences = gathered(usable.mapInPandas(_send_sequences(window, groups), SENT), _shared_sequences)
     # All columns pass through this step, so that the shuffle of the texts serves the last join as well.
-    suspects = documents.join(sequences, "doc_id").mapInPandas(_send_fragments(window, groups), SENT)
+    suspects = documents.join(sequences, "doc_id").mapInPandas(_send_fragments(window, groups, large), SENT)
     marked = gathered(suspects, _marked_windows(window))
 
     @F.pandas_udf("text string, n_words long, n_removed long")

@@ -153,11 +153,10 @@ def _send_fragments(window: int, groups: int, large: np.ndarray) -> Callable:
                 if single.any():
                     keys = np.where(single, sequence_hashes(words, window), keys)
                 edges = np.nonzero(np.append(True, (places[1:] != places[:-1]) | single[1:]))[0]
-                short = words.astype("<u4")
                 for start, stop in zip(edges.tolist(), np.append(edges[1:], len(places)).tolist()):
                     if not wanted[start]:
                         continue
-                    data = short[start:stop + window - 1].tobytes()
+                    data = words[start:stop + window - 1].tobytes()
                     if data in seen:
                         settled.append((doc_id, stop - start, start))
                     else:
@@ -167,8 +166,8 @@ def _send_fragments(window: int, groups: int, large: np.ndarray) -> Callable:
             for part in settled:
                 sent.setdefault(-1 - part[0] % groups, []).append((*part, b""))
             yield pd.DataFrame(
-                [(group, np.array([f[0] for f in parts], "<i8").tobytes(), np.array([f[1] for f in parts], "<i8").tobytes(),
-                  np.array([f[2] for f in parts], "<i8").tobytes(), b"".join(f[3] for f in parts))
+                [(group, np.array([f[0] for f in parts], "<i8").tobytes(), np.array([f[1] for f in parts], "<u4").tobytes(),
+                  np.array([f[2] for f in parts], "<u4").tobytes(), b"".join(f[3] for f in parts))
                  for group, parts in sent.items()], columns=["group", "docs", "sizes", "starts", "data"])
     return send
 
@@ -179,11 +178,8 @@ def repeated_windows(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     Sorting puts the leaves of the cut-off suffix tree in order; neighbours that agree to the full depth hang
     from one node.
     """
-    padded = np.zeros((len(suffixes), suffixes.shape[1] + suffixes.shape[1] % 2), ">u4")
-    padded[:, :suffixes.shape[1]] = suffixes
-    keys = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort(keys.T[::-1])
-    keys = keys[order]
+    order = np.lexsort(suffixes.T[::-1])
+    keys = suffixes[order]
     node = np.append(True, (keys[1:] != keys[:-1]).any(1))
     smallest = np.minimum.reduceat(docs[order], np.nonzero(node)[0])
     marked = np.zeros(len(docs), bool)
@@ -193,9 +189,10 @@ def repeated_windows(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _marked_windows(window: int) -> Callable:
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
-        docs, sizes, starts = (_column(rows, name, "<i8") for name in ("docs", "sizes", "starts"))
+        docs = _column(rows, "docs", "<i8")
+        sizes, starts = (_column(rows, name, "<u4").astype(np.int64) for name in ("sizes", "starts"))
         if rows["group"].iloc[0] >= 0:
-            words, lengths = _column(rows, "data", "<u4"), sizes + window - 1
+            words, lengths = _column(rows, "data", "<u8"), sizes + window - 1
             nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             begins = np.repeat(np.cumsum(lengths) - lengths, sizes) + nth
             docs, starts = np.repeat(docs, sizes), np.repeat(starts, sizes) + nth

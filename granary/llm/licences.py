@@ -113,7 +113,8 @@ def rules() -> list[dict]:
 RULE_TYPE = "array<struct<label:string,keyword:string,pattern:string,priority:int,confidence:double,phrase:boolean>>"
 
 # Only texts with one of these are reduced to plain words and searched; every rule needs one of them.
-GATE = r"(?i)licen[cs]|spdx|opensource|permission|public.domain|commons|gnu|historical|mit.no|wtfpl|mpl|bsl11|scripts|eupl|legal|clause"
+GATE = (r"(?i)licen[cs]|spdx|opensource|permission|public[^a-z0-9]+domain|commons|gnu|historical|mit[^a-z0-9]+(no|0)|wtfpl|mpl|bsl11"
+        r"|scripts|eupl|legal|clause|cc0|lppl|vimhelp")
 
 
 def _places(rule: Column) -> Column:

@@ -28,9 +28,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without text in any language."""
+    """Drops documents without text in any language.
+
+    Texts with letters stay even if no document tells its language, so that none could be learned.
+    """
     found = identify_language(docs, labelled_languages(docs), "_language")
-    return found.filter(F.col("_language.lang") != "und").select(docs.columns)
+    return found.filter((F.col("_language.lang") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

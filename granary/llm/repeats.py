@@ -37,7 +37,7 @@ LARGE = 20_000  # fragments of one sequence from which on its windows are filed
 COUNTED = 64  # one document in so many is read to find those sequences
 WORD_AND_GAP = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 FOUND = "_found"  # what a document is told, beside columns of its own
-SENT = "group long, docs binary, sizes binary, starts binary, data binary"
+SENT = "group long, docs binary, texts binary, sizes binary, starts binary, data binary"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -45,6 +45,11 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def text_key(text: str) -> int:
+    """Tells apart the texts of rows that share an id."""
+    return xxhash.xxh64_intdigest(text.encode())
+
+
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """The hash of each run of ``length`` words."""
     mixed = np.zeros(len(words) - length + 1, np.uint64)
@@ -114,7 +119,8 @@ def _packed(groups: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> Iterator[
     order = np.lexsort((docs, groups))
     names, starts = np.unique(groups[order], return_index=True)
     parts = np.split(order, starts[1:])[:len(names)]
-    yield pd.DataFrame({"group": names, "docs": [docs[p].tobytes() for p in parts], "sizes": b"", "starts": b"",
+    yield pd.DataFrame({"group": names, "docs": [docs[p].tobytes() for p in parts],
+                        "texts": b"", "sizes": b"", "starts": b"",
                         "data": [keys[p].tobytes() for p in parts]})
 
 
@@ -153,22 +159,23 @@ def _send_fragments(window: int, groups: int, large: np.ndarray) -> Callable:
                 if single.any():
                     keys = np.where(single, sequence_hashes(words, window), keys)
                 edges = np.nonzero(np.append(True, (places[1:] != places[:-1]) | single[1:]))[0]
+                row = text_key(text) if wanted.any() else 0
                 for start, stop in zip(edges.tolist(), np.append(edges[1:], len(places)).tolist()):
                     if not wanted[start]:
                         continue
                     data = words[start:stop + window - 1].tobytes()
                     if data in seen:
-                        settled.append((doc_id, stop - start, start))
+                        settled.append((doc_id, row, stop - start, start))
                     else:
                         own.add(data)
                         group = int(keys[start]) % groups
-                        sent.setdefault(group, []).append((doc_id, stop - start, start, data))
+                        sent.setdefault(group, []).append((doc_id, row, stop - start, start, data))
             for part in settled:
                 sent.setdefault(-1 - part[0] % groups, []).append((*part, b""))
+            columns = {"docs": "<i8", "texts": "<u8", "sizes": "<u4", "starts": "<u4"}
             yield pd.DataFrame(
-                [(group, np.array([f[0] for f in parts], "<i8").tobytes(), np.array([f[1] for f in parts], "<u4").tobytes(),
-                  np.array([f[2] for f in parts], "<u4").tobytes(), b"".join(f[3] for f in parts))
-                 for group, parts in sent.items()], columns=["group", "docs", "sizes", "starts", "data"])
+                [(group, *(np.array([f[i] for f in parts], kind).tobytes() for i, kind in enumerate(columns.values())),
+                  b"".join(f[4] for f in parts)) for group, parts in sent.items()], columns=["group", *columns, "data"])
     return send
 
 
@@ -189,23 +196,32 @@ def repeated_windows(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _marked_windows(window: int) -> Callable:
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
-        docs = _column(rows, "docs", "<i8")
+        docs, texts = _column(rows, "docs", "<i8"), _column(rows, "texts", "<i8")
         sizes, starts = (_column(rows, name, "<u4").astype(np.int64) for name in ("sizes", "starts"))
         if rows["group"].iloc[0] >= 0:
             words, lengths = _column(rows, "data", "<u8"), sizes + window - 1
             nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             begins = np.repeat(np.cumsum(lengths) - lengths, sizes) + nth
-            docs, starts = np.repeat(docs, sizes), np.repeat(starts, sizes) + nth
+            docs, texts, starts = np.repeat(docs, sizes), np.repeat(texts, sizes), np.repeat(starts, sizes) + nth
             marked = repeated_windows(words[begins[:, None] + np.arange(window)], docs)
-            docs, starts = docs[marked], starts[marked]
+            docs, texts, starts = docs[marked], texts[marked], starts[marked]
             # Windows that follow one another in a document are told as one run.
-            runs = np.nonzero(np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(docs)])[0]
+            breaks = (docs[1:] != docs[:-1]) | (texts[1:] != texts[:-1]) | (starts[1:] != starts[:-1] + 1)
+            runs = np.nonzero(np.append(True, breaks)[:len(docs)])[0]
             sizes = np.diff(np.append(runs, len(docs)))
-            docs, starts = docs[runs], starts[runs]
-        return pd.DataFrame({"doc_id": docs, "found": starts << 32 | sizes})
+            docs, texts, starts = docs[runs], texts[runs], starts[runs]
+        return pd.DataFrame({"doc_id": docs, "text": texts, "found": starts << 32 | sizes})
     return mark
 
 
+def _own_runs(text: str | None, found: np.ndarray | None) -> np.ndarray:
+    """The runs found in this text, from pairs of a text's key and a run."""
+    if text is None or found is None:
+        return np.zeros(0, np.int64)
+    pairs = np.asarray(found, np.int64).reshape(-1, 2)
+    return pairs[pairs[:, 0].view(np.uint64) == np.uint64(text_key(text)), 1]
+
+
 def cut_windows(text: str | None, runs: np.ndarray, window: int) -> tuple[str | None, int, int]:
     """The text without the words under the given windows, its words before that, and the words removed.
 
@@ -231,7 +247,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     """``documents`` with repeated passages cut from ``text``, and the columns ``n_words`` and ``n_removed``.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a smaller
-    doc_id; the runs are judged on the texts as given. Rows that share an id count as one document here.
+    doc_id; the runs are judged on the texts as given. Rows that share an id count as one document here,
+    each with its own text.
     Null texts, and rows without an id, stay as they are. Other columns are kept; ``n_words`` and
     ``n_removed`` replace columns of those names.
     """
@@ -243,21 +260,24 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     usable = documents.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     large = _large_sequences(usable, window)
 
-    def gathered(sent: DataFrame, settle: Callable) -> DataFrame:
-        return (sent.groupBy("group").applyInPandas(settle, "doc_id long, found long")
-                .groupBy("doc_id").agg(F.collect_list("found").alias(FOUND)))
-
-    sequences = gathered(usable.mapInPandas(_send_sequences(window, groups), SENT), _shared_sequences)
-    # All columns pass through this step, so that the shuffle of the texts serves the last join as well.
-    suspects = documents.join(sequences, "doc_id").mapInPandas(_send_fragments(window, groups, large), SENT)
-    marked = gathered(suspects, _marked_windows(window))
+    sequences = (usable.mapInPandas(_send_sequences(window, groups), SENT)
+                 .groupBy("group").applyInPandas(_shared_sequences, "doc_id long, found long")
+                 .groupBy("doc_id").agg(F.collect_list("found").alias(FOUND)))
+    # All columns pass through this step, and rows without an id stay out of both joins, so that one shuffle
+    # of the texts serves them both.
+    named = documents.filter("doc_id IS NOT NULL")
+    suspects = named.join(sequences, "doc_id").mapInPandas(_send_fragments(window, groups, large), SENT)
+    # Rows that share an id get the places found in all of their texts, each with the key of its text.
+    marked = (suspects.groupBy("group").applyInPandas(_marked_windows(window), "doc_id long, text long, found long")
+              .groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("text", "found"))).alias(FOUND)))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [cut_windows(t, np.asarray([] if f is None else f, np.int64), window) for t, f in zip(texts, found)]
+        rows = [cut_windows(t, _own_runs(t, f), window) for t, f in zip(texts, found)]
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    cleaned = documents.join(marked, "doc_id", "left").withColumn("_cut", cut("text", FOUND))
+    told = named.join(marked, "doc_id", "left").unionByName(documents.filter("doc_id IS NULL"), allowMissingColumns=True)
+    cleaned = told.withColumn("_cut", cut("text", FOUND))
     return cleaned.withColumns({"text": F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
                                 "n_removed": F.col("_cut.n_removed")}).drop("_cut", FOUND)
 

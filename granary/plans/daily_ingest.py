@@ -1,52 +1,22 @@
 """A whole daily run: open jobs, plan, register, fetch, hash, publish, record outcomes, close
 jobs and log, as one Spark application.
 
-Every step is a DataFrame operation except the two transfer stages, whose outcomes are written
-once under ``output_root`` and read back, so nothing downstream can repeat a download or an
-upload. The next versions of the three ledger tables are written under ``output_root`` too;
-the inputs are never overwritten. Times are arguments, so a run is repeatable.
+Every step is a DataFrame operation except the transfers, whose outcomes are noted as they happen and
+read back, so nothing downstream can repeat a download. The next versions of the ledger tables are
+written under ``output_root``; the inputs are never overwritten.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary import schemas
 from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS
 from granary.functions.links import DEFAULT_BASE_URL
 from granary.operators import lifecycle as lc
-from granary.operators.reports import apply_validation
-from granary.operators.tables import refuse_violations, write_table
-from granary.operators.selection import ts_lit
-from granary.operators.transfer import fetch_payloads, publish_payloads, write_manifest
+from granary.operators.transfer import write_manifest
 from granary.plans.download_plan import plan_rows
-from granary.session import scratch_path
-
-
-def transfer_events(plan: DataFrame, fetched: DataFrame, published: DataFrame, started_at, finished_at) -> DataFrame:
-    """Outcome events of a run: seq 1 DOWNLOADING per planned product, then seq 2 SUCCESS (with
-    checksum and location) when it was fetched and published, else ERROR with code and message."""
-    start = plan.select("uuid", "job_id", F.lit(1).alias("seq"), F.lit("DOWNLOADING").alias("status"),
-                        ts_lit(started_at).alias("event_time"))
-    out = (plan.select("uuid", "job_id").join(fetched, "uuid", "left")
-           .join(published.select("uuid", F.col("status").alias("_pub"), "location",
-                                  F.col("error_message").alias("_pub_error")), "uuid", "left"))
-    ok = (F.col("status") == "SUCCESS") & (F.col("_pub") == "SUCCESS")
-    end = out.select(
-        "uuid", "job_id", F.lit(2).alias("seq"), F.when(ok, "SUCCESS").otherwise("ERROR").alias("status"),
-        ts_lit(finished_at).alias("event_time"),
-        F.when(ok, F.col("checksum")).alias("checksum"), F.when(ok, F.col("location")).alias("s3_location"),
-        F.when(~ok, F.coalesce(F.col("error_code"), F.lit("publish"))).alias("error_code"),
-        F.when(~ok, F.coalesce(F.col("error_message"), F.col("_pub_error"))).alias("error_message"))
-    cols = schemas.TRANSFER_EVENT.fieldNames()
-    start = start.select(*[F.col(c) if c in start.columns else F.lit(None).cast(schemas.TRANSFER_EVENT[c].dataType)
-                           .alias(c) for c in cols])
-    end = end.select(*[F.col(c) if c in end.columns else F.lit(None).cast(schemas.TRANSFER_EVENT[c].dataType)
-                       .alias(c) for c in cols])
-    return start.unionByName(end).withColumn("received_at", F.col("event_time"))
+from granary.plans.runs import carry_out
 
 
 def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, job: DataFrame,
@@ -58,41 +28,21 @@ def daily_ingest(spark: SparkSession, products: DataFrame, granule: DataFrame, j
                  **fetch_options) -> DataFrame:
     """Run one day with backfill; returns a per-job report and writes the next ledger tables.
 
-    ``output_root`` receives ``plan``, ``fetched``, ``published``, ``events``, the next
-    ``granule`` and ``job`` tables, and ``job_log``: only the run's new log rows, partitioned by
-    the day they were logged, ready to append to the log. Payloads are staged in a new folder of this run under the shared
-    checkpoint folder and removed there once published. With ``published_checksums``
+    ``output_root`` receives the ``plan`` and what ``granary.plans.runs`` describes: the ledger as it was before
+    the first transfer, the outcomes, and the next ``granule`` and ``job`` tables. ``job_log`` holds only the run's new
+    log rows, partitioned by the day they were logged, ready to append to the log. With ``published_checksums``
     (``uuid``, ``published_checksum``, as from ``checksum_feed``), fetched payloads are validated:
     a match sets ``validated``, a mismatch sets INVALID, a missing checksum changes nothing.
     """
     run_start = run_start or f"{today} 00:15:00"
-    finished_at = finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     first_id = lc.next_id(job)
     new_jobs = lc.open_jobs(spark, job, today, days_gap, lookback_days, run_start)
     rows = plan_rows(products, granule, today, days_gap=days_gap, lookback_days=lookback_days,
                      max_downloads=max_downloads, allow_repeat=allow_repeat, base_url=base_url)
     plan = write_manifest(rows.withColumn("job_id", (F.lit(first_id) + F.col("run_order")).cast("bigint")),
                           f"{output_root}/plan")
-    registered = lc.register_granules(plan, first_id)
-    lc.refuse_known_uuids(registered, granule)
-    refuse_violations({"granule": registered, "job": new_jobs})
-    staging = scratch_path(spark, "staging")
-    fetched = write_manifest(fetch_payloads(plan, staging, partitions, **fetch_options), f"{output_root}/fetched")
-    staged = fetched.filter(F.col("status") == "SUCCESS").select("uuid", "staged_path",
-                                                                F.lit(None).cast("string").alias("object_key"))
-    published = write_manifest(publish_payloads(staged, staging, destination, partitions, remove_staged=True),
-                               f"{output_root}/published")
-    events = write_manifest(transfer_events(plan, fetched, published, run_start, finished_at),
-                            f"{output_root}/events")
-    next_granule = lc.apply_transfers(granule.unionByName(registered), events)
-    if published_checksums is not None:
-        next_granule = apply_validation(next_granule, checksum_outcomes(fetched, published_checksums))
-    write_table(next_granule, f"{output_root}/granule")
-    # Only this run's jobs are closed here: older STARTED jobs have transfers outside these events.
-    jobs = job.unionByName(lc.close_jobs(new_jobs, events, finished_at))
-    write_table(jobs, f"{output_root}/job")
-    # The events belong to jobs opened by this run, so no earlier log row can hold them.
-    lc.append_log_table(lc.append_logs(events, job_log, skip_logged=False), f"{output_root}/job_log")
+    events = carry_out(plan, new_jobs, granule, job, job_log, output_root, destination, finished_at,
+                       published_checksums=published_checksums, partitions=partitions, **fetch_options)
     return run_report(plan, events)
 
 
@@ -107,12 +57,3 @@ def run_report(plan: DataFrame, events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason") == "repeat", 1)).alias("repeated"),
         F.count(F.when(F.col("outcome") == "SUCCESS", 1)).alias("succeeded"),
         F.count(F.when(F.col("outcome") == "ERROR", 1)).alias("failed"))
-
-
-def checksum_outcomes(fetched: DataFrame, published_checksums: DataFrame) -> DataFrame:
-    """Per fetched product: 'validated', 'invalid' or 'unchecked' against its published MD5."""
-    j = (fetched.filter(F.col("status") == "SUCCESS").select("uuid", "checksum")
-         .join(published_checksums.select("uuid", "published_checksum"), "uuid", "left"))
-    outcome = (F.when(F.col("checksum").isNull() | F.col("published_checksum").isNull(), "unchecked")
-               .when(F.upper("checksum") == F.upper("published_checksum"), "validated").otherwise("invalid"))
-    return j.select("uuid", outcome.alias("outcome"))

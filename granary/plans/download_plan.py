@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS, run_days
 from granary.functions.links import DEFAULT_BASE_URL, download_url
-from granary.functions.ranking import ordered_position
+from granary.functions.ranking import time_position
 from granary.functions.tiles import DEFAULT_TILE_RULE
 from granary.operators import selection
 from granary.sources.tables import read_table
@@ -62,11 +62,8 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY, max_
     """
     if max_downloads is not None and max_downloads < 0:
         raise ValueError("max_downloads must not be negative")
-    # Ordered by ingestion time then uuid, numbered over range partitions, so a busy day (or a
-    # busy minute) spreads over many tasks.
-    positioned = ordered_position(
-        planned_products(products, granule, today, **options), ["date_handled"],
-        [F.col("ingestion_date").asc(), F.col("uuid").asc()], limit=max_downloads)
+    positioned = time_position(planned_products(products, granule, today, **options), "date_handled", "ingestion_date", "uuid",
+                               limit=max_downloads)
     return positioned.select(
         "date_handled", F.col("run_order").cast("int").alias("run_order"), "position", "uuid",
         "title", "reason", download_url("uuid", base_url).alias("download_url"), "ingestion_date")

@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each distinct piece of text is encoded once: its bytes are folded, merge by merge, by the ranks of a
-vocabulary that stands in the plan as a literal. Documents are dealt into chunks, and each chunk gets
-the ids of its own pieces back, so no row per word occurrence is ever shuffled. Decoding joins the
-bytes of each id. Bytes are written as pairs of hexadecimal digits while they are folded.
+Texts are split into pieces, and the distinct pieces of a batch of texts are encoded once: their bytes are
+folded, merge by merge, by the ranks of a vocabulary that stands in the plan as a literal. Each batch passes
+through these steps in one task, so nothing is shuffled. Decoding joins the bytes of each id. Bytes are
+written as pairs of hexadecimal digits while they are folded.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from granary.llm.common import read
 from granary.llm.tokens import split_pieces
@@ -26,7 +27,9 @@ from granary.session import ship_to_executors
 
 BUCKETS = 4096
 NO_MERGE = 2**31 - 1
-CHUNK_BYTES = 24_000_000  # text that shares one table of encoded pieces
+BATCH_LETTERS = 16_000_000  # text that shares one table of encoded pieces
+ROW_PIECES = 1_000  # pieces encoded in one row
+LONG_PIECE = 100  # bytes from which a piece merges all equal pairs at once
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -58,7 +61,41 @@ def fold_merges(piece: Column, ranks: dict[str, int]) -> Column:
 
     The rank map stands in the expression once, since every task has to unpack each copy of it.
     """
-    return _let(rank_literal(ranks), lambda table: _fold_with(piece, table))
+    return _let(rank_literal(ranks), lambda table: _encode(piece, table))
+
+
+def _encode(piece: Column, table: Column) -> Column:
+    """A piece that is a token itself is looked up; others are folded."""
+    folded = F.when(F.length(piece) < 2 * LONG_PIECE, _fold_with(piece, table)).otherwise(_fold_long(piece, table))
+    return _let(_ranks_of(F.array(piece), table), lambda whole: F.when(whole[0] != NO_MERGE, whole).otherwise(folded))
+
+
+def _fold_long(piece: Column, table: Column) -> Column:
+    """The same fold for long pieces: each step merges every occurrence of the lowest-ranked pair.
+
+    A merged token only forms pairs of higher rank, so the other occurrences would be next anyway. Tokens stand in angle
+    brackets while they are merged, and a step is one replacement in the whole piece.
+    """
+    parts = lambda text: F.split(F.substring(text, F.lit(2), F.length(text) - 2), "><")
+    start = F.regexp_replace(piece, "(..)", "<$1>")
+
+    joined = lambda pair: F.replace(pair, F.lit("><"), F.lit(""))
+
+    def best_pair(tokens: Column) -> Column:
+        pairs = F.array_distinct(F.zip_with(F.slice(tokens, F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))),
+                                            F.slice(tokens, F.lit(2), F.size(tokens)), lambda a, b: F.concat(a, F.lit("><"), b)))
+        return _let(pairs, lambda found: F.array_min(F.zip_with(
+            _ranks_of(F.transform(found, joined), table), found, lambda rank, pair: F.struct(rank.alias("rank"), pair.alias("pair")))))
+
+    def step(state: Column, _: Column) -> Column:
+        wrapped = lambda pair: F.concat(F.lit("<"), pair, F.lit(">"))
+        merged = lambda best: F.when(best["rank"] < NO_MERGE, F.struct(
+            F.replace(state["text"], wrapped(best["pair"]), wrapped(joined(best["pair"]))).alias("text"),
+            F.lit(False).alias("done"))).otherwise(F.struct(state["text"].alias("text"), F.lit(True).alias("done")))
+        return F.when(state["done"], state).otherwise(_let(_let(parts(state["text"]), best_pair), merged))
+
+    steps = F.sequence(F.lit(2), (F.length(piece) / 2).cast("int"))
+    return F.aggregate(steps, F.struct(start.alias("text"), F.lit(False).alias("done")), step, lambda state: _ranks_of(parts(state["text"]), table))
 
 
 def _fold_with(piece: Column, table: Column) -> Column:
@@ -93,53 +130,75 @@ def _fold_with(piece: Column, table: Column) -> Column:
     return _ranks_of(F.when(size == 1, parts).otherwise(folded), table)
 
 
-def _numbered(chunk: pd.DataFrame) -> tuple[dict[str, int], list[np.ndarray]]:
-    """The distinct pieces of a chunk's packed texts, numbered as met, and each text as piece numbers."""
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    texts = [np.array([numbers[piece] for piece in split_pieces(zlib.decompress(packed).decode())], "<i4")
-             for packed in chunk["packed"]]
-    return numbers, texts
+def _split(kind: pa.DataType):
+    """Batches of documents as rows of distinct pieces, and then one row per document with the numbers of its pieces."""
+    def rows(ids: list, pieces: list, numbers: list) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(ids, kind), pa.array(pieces, pa.list_(pa.string())), pa.array(numbers, pa.list_(pa.int32()))],
+                               ["doc_id", "pieces", "numbers"])
+
+    def told(ids: list, numbers: dict[str, int], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        pieces = list(numbers)
+        some = [pieces[i:i + ROW_PIECES] for i in range(0, len(pieces), ROW_PIECES)] or [[]]
+        yield rows([None] * len(some), some, [None] * len(some))
+        yield rows(ids, [None] * len(ids), texts)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, letters, numbers = [], [], 0, defaultdict()
+            numbers.default_factory = numbers.__len__
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids.append(doc_id)
+                texts.append(np.fromiter(map(numbers.__getitem__, split_pieces(text)), np.int32))
+                letters += len(text or "")
+                if letters >= BATCH_LETTERS:
+                    yield from told(ids, numbers, texts)
+                    ids, texts, letters = [], [], 0
+                    numbers.clear()
+            if ids:
+                yield from told(ids, numbers, texts)
+    return split
+
+
+def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with the ids of its pieces, which the rows before it hold."""
+    table, sizes, ends, fresh = [], [], None, True
+    for batch in batches:
+        is_text = batch.column("numbers").is_valid().to_numpy(zero_copy_only=False)
+        for run in np.split(np.arange(len(is_text)), np.flatnonzero(np.diff(is_text)) + 1):
+            if not len(run):
+                continue
+            part = batch.slice(run[0], len(run))
+            if not is_text[run[0]]:
+                if fresh:
+                    table, sizes, fresh = [], [], False
+                pieces = part.column("encoded").flatten()
+                table.append(pieces.flatten().to_numpy())
+                sizes.append(pieces.value_lengths().to_numpy())
+                continue
+            if not fresh:
+                ids, lengths, fresh = np.concatenate(table), np.concatenate(sizes).astype(np.int64), True
+                starts = np.cumsum(lengths) - lengths
+            numbers = part.column("numbers").flatten().to_numpy()
+            each = lengths[numbers]
+            ends = np.append(0, np.cumsum(each))
+            places = np.repeat(starts[numbers] - ends[:-1], each) + np.arange(ends[-1])
+            texts = np.append(0, np.cumsum(part.column("numbers").value_lengths().to_numpy()))
+            found = pa.ListArray.from_arrays(pa.array(ends[texts], pa.int32()), pa.array(ids[places], pa.int32()))
+            yield pa.record_batch([part.column("doc_id"), found], ["doc_id", "ids"])
 
 
 def encode_documents(documents: DataFrame, ranks: dict[str, int]) -> DataFrame:
     """(doc_id, ids) of every whole text, without special tokens; a null text has no ids.
 
-    Rows with repeated or null ids are encoded like any other. Texts travel compressed. A piece's ids
-    come back under its place among the sorted pieces of the chunk, so the piece itself travels only once.
+    Rows with repeated or null ids are encoded like any other.
     """
     ship_to_executors(documents.sparkSession)
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(1, int(size // CHUNK_BYTES))
-    kind = dict(documents.dtypes)["doc_id"]
-
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        return pd.Series([zlib.compress((text or "").encode(), 1) for text in texts], dtype=object)
-
-    dealt = documents.select("doc_id", pack("text").alias("packed"),
-                             F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
-
-    def pieces(chunk: pd.DataFrame) -> pd.DataFrame:
-        found = sorted(_numbered(chunk)[0])
-        return pd.DataFrame({"place": (int(chunk["chunk"].iloc[0]) << 32) + np.arange(len(found)), "piece": found})
-
-    def apply(chunk: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
-        numbers, texts = _numbered(chunk)
-        ids = [b""] * len(numbers)
-        encoded = encoded.sort_values("place")
-        for piece, found in zip(sorted(numbers), encoded["ids"], strict=True):
-            ids[numbers[piece]] = np.asarray(found, "<i4").tobytes()
-        return pd.DataFrame({"doc_id": chunk["doc_id"],
-                             "ids": [np.frombuffer(b"".join(map(ids.__getitem__, text.tolist())), "<i4") for text in texts]})
-
-    # Each piece comes with its places: one per chunk that holds it.
-    distinct = (dealt.groupBy("chunk").applyInPandas(pieces, "place long, piece string")
-                .groupBy("piece").agg(F.collect_list("place").alias("places")))
-    encoded = (distinct.select("places", fold_merges(F.hex("piece"), ranks).alias("ids"))
-               .select(F.explode("places").alias("place"), "ids")
-               .select(F.shiftright("place", 32).cast("int").alias("chunk"), F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("place"), "ids"))
-    return dealt.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInPandas(apply, f"doc_id {kind}, ids array<int>")
+    field = documents.select("doc_id").schema[0]
+    kind = field.dataType.simpleString()
+    split = documents.select("doc_id", "text").mapInArrow(_split(to_arrow_type(field.dataType)), f"doc_id {kind}, pieces array<string>, numbers array<int>")
+    # These steps run one after another on each row of a task, so a document follows on the pieces of its batch.
+    encoded = _let(rank_literal(ranks), lambda table: F.transform("pieces", lambda piece: _let(F.hex(piece), lambda digits: _encode(digits, table))))
+    return split.select("doc_id", "numbers", encoded.alias("encoded")).mapInArrow(_join, f"doc_id {kind}, ids array<int>")
 
 
 def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:

@@ -25,3 +25,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def id_fold(column: str, folds: int) -> Column:
     """A fixed fold number from 0 for each row: crc32 of the id written as text, modulo ``folds``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name

@@ -9,22 +9,24 @@ maximisation (the forward pass and its mirror image give each piece's expected c
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.llm.common import id_fold, read
 from granary.session import ship_to_executors
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 START = "▁"  # marks a piece that begins a word
-MAX_LETTERS = 40  # longer runs of letters are scored in parts of this length
+LEARNED_LETTERS = 40  # longer words are learned from in parts of this length, of which only the first begins a word
+LONG_WORD = 64  # letters from which a word is scored by itself
+RESCALED = 16  # letters after which a long word's probabilities are scaled up again
 KEPT_WORDS = 400_000  # words whose scores a Python worker remembers before it starts afresh
 
 
@@ -50,19 +52,22 @@ def vocabulary_pieces(model_file: str) -> list[str]:
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters in lower case, long ones in parts."""
-    words = LETTERS.findall(text.lower())
-    if any(len(w) > MAX_LETTERS for w in words):
-        words = [w[i:i + MAX_LETTERS] for w in words for i in range(0, len(w), MAX_LETTERS)]
-    return words
+    """Runs of letters in lower case."""
+    return LETTERS.findall(text.lower())
+
+
+def learned_parts(word: str) -> list[str]:
+    """A word with its start marked, in parts short enough for plain probabilities."""
+    word = START + word
+    return [word[i:i + LEARNED_LETTERS] for i in range(0, len(word), LEARNED_LETTERS)]
 
 
 def segment_ends(word: str, index: dict[str, int], longest: int) -> list[list[tuple[int, int]]]:
-    """For each place in the marked word, the (end, piece number) of every piece that starts there.
+    """For each place in a word or part of one, the (end, piece number) of every piece that starts there.
 
     A letter that is no piece itself gets piece 0, so that every word has a segmentation.
     """
-    word, size = START + word, len(word) + 1
+    size = len(word)
     ends = []
     for start in range(size):
         found = [(end, index[word[start:end]]) for end in range(start + 1, min(size, start + longest) + 1)
@@ -124,7 +129,9 @@ class LanguageModel:
         """
         scores = np.zeros((len(words), len(self.languages)))
         lengths = np.array([len(w) for w in words])
-        for length in np.unique(lengths):
+        for i in np.flatnonzero(lengths > LONG_WORD):
+            scores[i] = self.long_word_score(words[i])
+        for length in np.unique(lengths[lengths <= LONG_WORD]):
             chosen = np.nonzero(lengths == length)[0]
             letters = np.array([START + words[i] for i in chosen]).view(np.uint32).reshape(len(chosen), -1)
             size = letters.shape[1]
@@ -144,6 +151,34 @@ class LanguageModel:
             scores[chosen] = np.log(np.maximum(reach[size], 1e-300))
         return scores
 
+    def long_word_score(self, word: str) -> np.ndarray:
+        """The same for one long word, whose probabilities are scaled on the way so that they never vanish."""
+        letters = np.array([START + word]).view(np.uint32)
+        size, width = len(letters), self.longest
+        reach, scale = np.zeros((width + 1, len(self.languages))), np.zeros(len(self.languages))
+        reach[0] = 1  # the total probability of the letters up to this place, and what is known of the next ones
+        for block in range(0, size, KEPT_WORDS // 100):
+            starts = np.arange(block, min(size, block + KEPT_WORDS // 100))
+            shares = np.zeros((len(starts), width, len(self.languages)))
+            hashes = np.zeros(len(starts), np.uint64)
+            for step in range(width):
+                inside = starts + step < size
+                hashes = hashes * HASH_STEP + letters[np.minimum(starts + step, size - 1)]
+                place = np.searchsorted(self.hashes[:-1], hashes)
+                hit = (self.hashes[place] == hashes) & inside
+                shares[hit, step] = self.shares[self.numbers[place[hit]]]
+                if step == 0:
+                    shares[~hit, 0] = self.shares[0]
+            for start, found in zip(starts, shares):
+                reach[1:] += reach[0] * found
+                reach[:-1] = reach[1:]
+                reach[-1] = 0
+                if start % RESCALED == 0:
+                    top = reach.max(0)
+                    reach /= top
+                    scale += np.log(top)
+        return np.log(np.maximum(reach[0], 1e-300)) + scale
+
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each whole text and its probability; ``und`` without letters."""
         found = [words_of(t or "") for t in texts]
@@ -164,12 +199,11 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
 
-def fit_languages(documents: DataFrame, vocabulary: str, documents_per_language: int = 300,
-                  words_per_language: int = 15_000, steps: int = 4) -> LanguageModel:
+def fit_languages(documents: DataFrame, vocabulary: str, documents_per_language: int = 120, steps: int = 4) -> LanguageModel:
     """Learn piece probabilities from ``documents`` (doc_id, text, lang).
 
     The training sample is bounded: so many documents of each language, chosen by a hash of their
-    id, and the most frequent words in them. Rows without text or lang are left out; without any
+    id, with all their words. Rows without text or lang are left out; without any
     training text the model predicts ``und``. ``vocabulary`` is the path of a SentencePiece model,
     read where the session runs.
     """
@@ -183,12 +217,10 @@ def fit_languages(documents: DataFrame, vocabulary: str, documents_per_language:
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(word=[words_of(t) for t in batch["text"]])[["lang", "word"]].explode("word").dropna()
+            yield batch.assign(word=[[part for w in words_of(t) for part in learned_parts(w)] for t in batch["text"]])[["lang", "word"]].explode("word").dropna()
 
     words = (usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
              .mapInPandas(count_words, "lang string, word string").groupBy("lang", "word").count())
-    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    words = words.withColumn("place", F.row_number().over(frequent)).filter(F.col("place") <= words_per_language)
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         shares = _expected_counts(dict(zip(group["word"], group["count"])), index, longest, steps)

@@ -65,7 +65,7 @@ SIGNATURES = [
     ("lgpl-3.0", "lesser", "lgpl 3 0( only| or later)?", "(gnu )?lesser general public licen[cs]e( as published by the free software foundation)?( either)?( version| v)? 3", "gnu org licenses lgpl( 3 0)?"),
     ("lppl-1.3c", "latex", "lppl 1 3c", "latex project public licen[cs]e( version)?( 1 3c?)?", "latex project org lppl"),
     ("mit", "mit", "mit", "(released|licensed|distributed|available) under the (terms of the )?mit licen[cs]e", "opensource org licenses mit( license)?"),
-    ("mit", "permission", "x11", "permission is hereby granted free of charge to any person obtaining a copy of this software", "mit license org"),
+    ("mit", "permission", "mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "mit license org"),
     ("mit-0", "attribution", "mit 0", "mit no attribution( licen[cs]e)?", "github com aws mit 0"),
     ("mpl-1.1", "mozilla", "mpl 1 1", "mozilla public licen[cs]e( version| v)? 1 1", "mozilla org (en us )?mpl 1 1"),
     ("mpl-2.0", "mozilla", "mpl 2 0", "mozilla public licen[cs]e( version| v)? 2( 0)?", "mozilla org (en us )?mpl 2 0"),

@@ -28,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.common import read
+from granary.llm.common import free_name, read
 from granary.session import ship_to_executors
 
 PREFIX = 5  # words in the sequence that a window is filed under
@@ -243,17 +243,20 @@ def cut_windows(text: str | None, runs: np.ndarray, window: int) -> tuple[str |
     return (lead + b"".join(compress(words, kept))).decode(), len(words), int(len(words) - kept.sum())
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
-    """``documents`` with repeated passages cut from ``text``, and the columns ``n_words`` and ``n_removed``.
+def remove_repeated_passages(documents: DataFrame, window: int = 13, words: str = "n_words", removed: str = "n_removed") -> DataFrame:
+    """``documents`` with repeated passages cut from ``text``, and the columns ``words`` and ``removed``.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a smaller
     doc_id; the runs are judged on the texts as given. Rows that share an id count as one document here,
     each with its own text.
-    Null texts, and rows without an id, stay as they are. Other columns are kept; ``n_words`` and
-    ``n_removed`` replace columns of those names.
+    Null texts, and rows without an id, stay as they are. Other columns are kept, but for those that
+    are named as ``words`` and ``removed`` are.
     """
     if window < PREFIX:
         raise ValueError(f"a window has at least {PREFIX} words")
+    if FOUND in documents.columns:
+        spare = free_name(documents, FOUND)
+        return remove_repeated_passages(documents.withColumnRenamed(FOUND, spare), window, words, removed).withColumnRenamed(spare, FOUND)
     ship_to_executors(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, int(size // GROUP_BYTES))
@@ -277,9 +280,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     told = named.join(marked, "doc_id", "left").unionByName(documents.filter("doc_id IS NULL"), allowMissingColumns=True)
-    cleaned = told.withColumn("_cut", cut("text", FOUND))
-    return cleaned.withColumns({"text": F.col("_cut.text"), "n_words": F.col("_cut.n_words"),
-                                "n_removed": F.col("_cut.n_removed")}).drop("_cut", FOUND)
+    result = free_name(told, "_cut")
+    cleaned = told.withColumn(result, cut("text", FOUND))
+    return cleaned.withColumns({"text": F.col(result)["text"], words: F.col(result)["n_words"],
+                                removed: F.col(result)["n_removed"]}).drop(result, FOUND)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

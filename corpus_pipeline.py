@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.common import read, stage
+from granary.llm.common import free_name, read, stage
 from granary.llm.language import identify_language, labelled_languages
 from granary.llm.packing import pack_documents
 from granary.llm.quality import labelled_model, score_quality
@@ -24,16 +24,20 @@ MIN_QUALITY = 0.3
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose text is probably junk."""
     model = labelled_model(docs, read(spark, tables_dir, "labels"))
-    return score_quality(docs, model, "_quality").filter(F.col("_quality") >= MIN_QUALITY).select(docs.columns)
+    score = free_name(docs, "_quality")
+    return score_quality(docs, model, score).filter(F.col(score) >= MIN_QUALITY).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without text in any language.
+    """Drops documents without text in any language, and names the language where ``lang`` was null.
 
     Texts with letters stay even if no document tells its language, so that none could be learned.
     """
-    found = identify_language(docs, labelled_languages(docs), "_language")
-    return found.filter((F.col("_language.lang") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    language = free_name(docs, "_language")
+    found = identify_language(docs, labelled_languages(docs), language)
+    known = F.when(F.col(language)["lang"] != "und", F.col(language)["lang"])
+    return (found.filter(known.isNotNull() | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", known)).select(docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,18 +48,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     if docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").isEmpty():
         groups = near_duplicate_groups(docs)
         return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    rows = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
+    row = free_name(docs, "_row")
+    rows = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).withColumn(row, F.xxhash64("doc_id", "text"))
     rows = stage(rows, "rows")
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    first = (groups.join(rows.select(row, "doc_id"), row).groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", row)).alias("first")).select(F.col("first")[row].alias(row)))
+    return rows.join(first, row, "left_semi").select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds; the documents themselves all stay."""
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return remove_repeated_passages(docs).withColumn("n_chars", length).select(docs.columns)
+    words, removed = free_name(docs, "n_words"), free_name(docs, "n_removed")
+    length = F.when(F.col(removed) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return remove_repeated_passages(docs, words=words, removed=removed).withColumn("n_chars", length).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

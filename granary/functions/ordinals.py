@@ -27,8 +27,8 @@ def with_ordinal(df: DataFrame, sort_exprs: list[Column], name: str = "ordinal")
     return ordered_position(df, [], sort_exprs, name, kind="bigint")
 
 
-def dense_ids(df: DataFrame, start: Column | int, name: str = "id") -> DataFrame:
-    """Add ``name``: distinct integers ``start``, ``start + 1``, ... over the rows, in no set order.
+def dense_ids(df: DataFrame, start: Column | int, name: str = "id", step: int = 1) -> DataFrame:
+    """Add ``name``: distinct integers ``start``, ``start + step``, ... over the rows, in no set order.
 
     The rows are checkpointed first, so the numbering is fixed even if a task is rerun, and each
     partition takes the block of ids after the blocks of the partitions before it.
@@ -42,5 +42,5 @@ def dense_ids(df: DataFrame, start: Column | int, name: str = "id") -> DataFrame
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _SHIFT)
     first = start if isinstance(start, Column) else F.lit(start)
     out = (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-           .withColumn(name, (first + F.col("_offset") + local).cast("bigint")))
+           .withColumn(name, (first + step * (F.col("_offset") + local)).cast("bigint")))
     return out.drop("_mid", "_part", "_offset")

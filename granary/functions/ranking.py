@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from granary.session import written_once
 
 
-def time_position(df: DataFrame, group: str, time: str, key: str, name: str = "position", limit: int | None = None) -> DataFrame:
+def time_position(df: DataFrame, group: list[str], time: str, key: str, name: str = "position", limit: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its ``group`` by ``time`` (null last), then ``key``.
 
     A lazy plan: nothing runs before an action. Rows are counted per second, and a running sum over a group's seconds
@@ -33,14 +33,14 @@ def time_position(df: DataFrame, group: str, time: str, key: str, name: str = "p
     full = F.coalesce(F.extract(F.lit("SECOND"), at) % 1 == 0, F.lit(True))
     bucket = F.struct(F.coalesce(second, F.lit(2**62)).alias("second"), (~full).alias("later"),
                       F.when(full, F.substring(key, 1, 2)).otherwise("").alias("keys"))
-    rows = df.filter(F.col(group).isNotNull()).withColumn("_bucket", bucket)
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(group, "_bucket").agg(F.count("*").alias("_n"))
-              .select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    rows = df.dropna(subset=group).withColumn("_bucket", bucket)
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*group, "_bucket").agg(F.count("*").alias("_n"))
+              .select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
     if limit is not None:
         starts = starts.filter(F.col("_start") < limit)
-    inner = Window.partitionBy(group, "_bucket").orderBy(at.asc_nulls_last(), key)
-    out = rows.join(starts, [group, "_bucket"]).withColumn(name, (F.col("_start") + F.row_number().over(inner)).cast("int"))
+    inner = Window.partitionBy(*group, "_bucket").orderBy(at.asc_nulls_last(), key)
+    out = rows.join(starts, [*group, "_bucket"]).withColumn(name, (F.col("_start") + F.row_number().over(inner)).cast("int"))
     if limit is not None:
         out = out.filter(F.col(name) <= limit)
     return out.drop("_bucket", "_start")

@@ -95,14 +95,27 @@ def refuse_violations(tables: dict[str, DataFrame]) -> None:
         raise ValueError(f"refusing to write: constraint violations, e.g. {found}")
 
 
+def refuse_new_violations(table_name: str, after: DataFrame, before: DataFrame) -> None:
+    """Raise if the next version of a table breaks a constraint in a row or key where this one did not.
+
+    Faults that an older export brought along do not stop later changes.
+    """
+    found = (constraint_violations({table_name: after}).join(constraint_violations({table_name: before}),
+                                                             ["table_name", "row_key", "rule", "column_name"], "left_anti").limit(5).collect())
+    if found:
+        raise ValueError(f"refusing to write: new constraint violations, e.g. {found}")
+
+
 # --- insert, update, delete -------------------------------------------------------------------------
 
 
-def insert_rows(table: DataFrame, batch: DataFrame, table_name: str) -> DataFrame:
+def insert_rows(table: DataFrame, batch: DataFrame, table_name: str, writer: int = 0, writers: int = 1) -> DataFrame:
     """The rows to append: the batch with declared defaults filled and, where the key is an
     integer the batch does not give, fresh keys above every existing one.
 
-    Keys are assigned in parallel: each partition of the checkpointed batch takes its own block.
+    Keys are assigned in parallel: each partition of the checkpointed batch takes its own block. Where
+    several batches are inserted at once, each names its ``writer``, from 0 to ``writers`` - 1: it gets only keys
+    that leave this remainder when divided by ``writers``, so no two batches share one, whatever each has seen of the table.
     A batch key that already exists in the table is an error.
     """
     schema = schemas.TABLES[table_name]
@@ -123,8 +136,10 @@ def insert_rows(table: DataFrame, batch: DataFrame, table_name: str) -> DataFram
         if clash:
             raise ValueError(f"insert refused: a {key} of the batch already exists in {table_name}")
         return filled.select(*schema.fieldNames())
-    top = table.agg(F.max(key)).first()[0] or 0
-    return dense_ids(filled, top + 1, key).select(*schema.fieldNames())
+    if not 0 <= writer < writers:
+        raise ValueError("writer must be from 0 to writers - 1")
+    free = (table.agg(F.max(key)).first()[0] or 0) + 1
+    return dense_ids(filled, free + (writer - free) % writers, key, writers).select(*schema.fieldNames())
 
 
 def update_batch(spark, updates: list[tuple], key: str, schema: T.StructType) -> DataFrame:
@@ -233,29 +248,29 @@ def csv_changes(upsert_files: DataFrame, table_name: str) -> tuple[DataFrame, Da
     Returns ``(changes, report)``. ``changes`` has one row per key with, per column ``c``, the
     winning value ``c`` (already cast) and whether any file set it (``_set_c``). Files apply in
     ``uploaded_at`` then ``file_name`` order and rows in file order, so the last one wins. A file
-    with a value that does not cast, an unknown column or no key column changes nothing.
+    with a value that does not cast, a record longer than its header, an unknown column or no key column changes nothing.
     """
     schema = schemas.TABLES[table_name]
     key = schemas.KEYS[table_name]
     files = upsert_files.filter(F.col("target_table") == table_name)
     # Parsed and written once: the cells feed the file checks, the keys and the values.
-    cells = written_once(csv_cells(files).join(files.select("file_name", "uploaded_at"), "file_name"), "cells")
+    cells = written_once(csv_cells(files, whole=True).join(files.select("file_name", "uploaded_at"), "file_name"), "cells")
     types = F.create_map(*[x for f in schema.fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
     ok_cell = F.lit(False)
     for f in schema.fields:
         ok_cell = F.when(F.col("column") == f.name, _casts_cleanly(F.col("value"), f.dataType)).otherwise(ok_cell)
     checked = cells.withColumn("_known", F.try_element_at(types, F.col("column")).isNotNull()) \
-        .withColumn("_ok", F.col("_known") & ok_cell)
+        .withColumn("_ok", F.coalesce(F.col("_known") & ((F.col("row_number") == 0) | ok_cell), F.lit(False)))
     per_file = checked.groupBy("file_name").agg(
         F.bool_and("_ok").alias("_ok"), F.bool_or(F.col("column") == key).alias("_has_key"),
-        F.countDistinct("row_number").alias("updated_rows"))
+        F.max("row_number").alias("updated_rows"))
     valid = per_file.filter(F.col("_ok") & F.col("_has_key")).select("file_name")
     report = (files.select("file_name").join(per_file, "file_name", "left").select(
         "file_name",
         F.when(F.coalesce(F.col("_ok") & F.col("_has_key"), F.lit(False)), "applied")
         .otherwise("rejected").alias("status"),
         F.coalesce(F.col("updated_rows"), F.lit(0)).cast("bigint").alias("updated_rows")))
-    good = checked.join(valid, "file_name", "left_semi")
+    good = checked.filter("row_number > 0").join(valid, "file_name", "left_semi")
     keys = good.filter(F.col("column") == key).select(
         "file_name", "row_number", _cast_cell(F.col("value"), schema[key].dataType).alias("_key"))
     vals = good.filter(F.col("column") != key).join(keys, ["file_name", "row_number"])

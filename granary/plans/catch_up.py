@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.functions.calendar import DAYS_GAP, LOOKBACK_DAYS, as_date
-from granary.functions.ranking import ordered_position
+from granary.functions.ranking import time_position
 from granary.functions.tiles import DEFAULT_TILE_RULE
 from granary.operators import selection
 from granary.plans.download_plan import plan_rows
@@ -70,8 +70,7 @@ def catch_up_closed_form(products: DataFrame, granule: DataFrame, first_today, l
               .when(F.lit(allow_repeat), "repeat"))
     reasoned = (placed.join(flags, "uuid", "left").withColumn("reason", reason)
                 .filter(F.col("reason").isNotNull()))
-    positioned = ordered_position(
-        reasoned, ["today", "date_handled"], [F.col("ingestion_date").asc(), F.col("uuid").asc()])
+    positioned = time_position(reasoned, ["today", "date_handled"], "ingestion_date", "uuid")
     return positioned.select("today", "uuid", "date_handled", F.col("run_order").cast("int").alias("run_order"),
                              "position", "reason")
 

@@ -62,7 +62,7 @@ def plan_rows(products: DataFrame, granule: DataFrame, today=DEFAULT_TODAY, max_
     """
     if max_downloads is not None and max_downloads < 0:
         raise ValueError("max_downloads must not be negative")
-    positioned = time_position(planned_products(products, granule, today, **options), "date_handled", "ingestion_date", "uuid",
+    positioned = time_position(planned_products(products, granule, today, **options), ["date_handled"], "ingestion_date", "uuid",
                                limit=max_downloads)
     return positioned.select(
         "date_handled", F.col("run_order").cast("int").alias("run_order"), "position", "uuid",

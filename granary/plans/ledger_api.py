@@ -45,9 +45,9 @@ class LedgerTable:
         """Whether any row passes ``params``."""
         return bool(lf.any_match(self.frame(), params).first()["matched"])
 
-    def post(self, rows: DataFrame) -> DataFrame:
-        """The table with ``rows`` appended (defaults filled, integer keys generated)."""
-        return self.frame().unionByName(tb.insert_rows(self.frame(), rows, self.table))
+    def post(self, rows: DataFrame, writer: int = 0, writers: int = 1) -> DataFrame:
+        """The table with ``rows`` appended (defaults filled, integer keys generated as ``insert_rows`` does)."""
+        return self.frame().unionByName(tb.insert_rows(self.frame(), rows, self.table, writer, writers))
 
     def put(self, key, values: dict) -> DataFrame:
         """The table with ``values`` set on the rows of ``key`` (None sets null)."""
@@ -73,6 +73,11 @@ class LedgerTable:
         return tb.csv_upsert(self.frame(), upsert_files, self.table)
 
     def commit(self, next_version: DataFrame, path: str) -> LedgerTable:
-        """Write ``next_version`` to ``path`` (never over a path it reads) and open it."""
-        tb.write_table(next_version.select(*schemas.TABLES[self.table].fieldNames()), path)
+        """Write ``next_version`` to ``path`` (never over a path it reads) and open it.
+
+        It is refused if it breaks a declared constraint that this version keeps.
+        """
+        next_version = next_version.select(*schemas.TABLES[self.table].fieldNames())
+        tb.refuse_new_violations(self.table, next_version, self.frame())
+        tb.write_table(next_version, path)
         return LedgerTable(self.spark, path, self.table)

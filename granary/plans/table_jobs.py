@@ -1,7 +1,8 @@
 """Table-change and lifecycle jobs over the stored tables, and their expected results in SQL.
 
-Each job returns the changed table (or the rows to append) as a DataFrame. Given ``output``, it
-writes the result there first, never over a path it reads, and returns the written table.
+Each job returns the changed table, or the new rows, as a DataFrame. Given ``output``, it first writes the
+next version of the table there, never over a path it reads. A version that breaks a declared constraint where the
+stored table keeps it is refused, except after CSV files, which may bring any value that casts.
 """
 
 from __future__ import annotations
@@ -13,16 +14,28 @@ from granary import schemas
 from granary.operators import lifecycle as lc
 from granary.operators import tables as tb
 from granary.plans import download_plan as dp
+from granary.session import written_once
 from granary.sources.tables import read_table
 
 
-def _finish(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
+def _finish(spark: SparkSession, df: DataFrame, output: str | None, before: DataFrame | None = None, table: str | None = None) -> DataFrame:
     if output is None:
         return df
+    if table:
+        tb.refuse_new_violations(table, df, before)
     tb.write_table(df, output)
     return spark.read.schema(df.schema).parquet(output)
 
 
+def _append(rows: DataFrame, table: DataFrame, name: str, output: str | None) -> DataFrame:
+    """The new ``rows``; given ``output``, the table with them is written there first."""
+    if output is None:
+        return rows
+    rows = written_once(rows, "appended")
+    _finish(rows.sparkSession, table.unionByName(rows.select(table.columns)), output, table, name)
+    return rows
+
+
 def constraint_violations_job(spark, tables_dir):
     """Declared-constraint violations of granule, job and job_log."""
     return tb.constraint_violations({n: read_table(spark, tables_dir, n)
@@ -39,14 +52,25 @@ def update_by_key_job(spark, tables_dir, updates=None, table="job", output=None)
     df = read_table(spark, tables_dir, table)
     key = schemas.KEYS[table]
     batch = tb.update_batch(spark, updates, key, schemas.TABLES[table])
-    return _finish(spark, tb.update_by_key(df, batch, key), output)
+    return _finish(spark, tb.update_by_key(df, batch, key), output, df, table)
 
 
-def delete_by_key_job(spark, tables_dir, output=None):
-    """The granule ledger without every uuid that has an ARCHIVED row."""
-    granule = read_table(spark, tables_dir, "granule")
-    archived = granule.filter(F.col("download_status") == "ARCHIVED").select("uuid")
-    return _finish(spark, tb.delete_by_key(granule, archived, "uuid"), output)
+def delete_by_key_job(spark, tables_dir, table="granule", keys=None, output=None):
+    """``table`` without the rows of ``keys``, a list or a DataFrame of one column.
+
+    By default these are the products with an ARCHIVED granule row. Jobs that any row still names are not deleted.
+    """
+    df = read_table(spark, tables_dir, table)
+    key = schemas.KEYS[table]
+    if keys is None:
+        if table != "granule":
+            raise ValueError(f"name the keys to delete from {table}")
+        keys = df.filter(F.col("download_status") == "ARCHIVED").select("uuid")
+    if table == "job":
+        return delete_jobs_job(spark, tables_dir, keys, output)
+    if not isinstance(keys, DataFrame):
+        keys = spark.createDataFrame([(k,) for k in keys], f"{key} {df.schema[key].dataType.simpleString()}")
+    return _finish(spark, tb.delete_by_key(df, keys, key), output, df, table)
 
 
 def delete_jobs_job(spark, tables_dir, ids, output=None):
@@ -55,8 +79,8 @@ def delete_jobs_job(spark, tables_dir, ids, output=None):
     refs = [(read_table(spark, tables_dir, "granule"), "downloader_job_id"),
             (read_table(spark, tables_dir, "job_log"), "job_id"),
             (read_table(spark, tables_dir, "transfer_event"), "job_id")]
-    keys = spark.createDataFrame([(i,) for i in ids], "id bigint")
-    return _finish(spark, tb.delete_jobs(job, keys, refs), output)
+    keys = ids if isinstance(ids, DataFrame) else spark.createDataFrame([(i,) for i in ids], "id bigint")
+    return _finish(spark, tb.delete_jobs(job, keys, refs), output, job, "job")
 
 
 def csv_upsert_job(spark, tables_dir, table="granule", output=None):
@@ -79,41 +103,46 @@ def schema_conform_job(spark, tables_dir):
 
 
 def open_jobs_job(spark, tables_dir, today=dp.DEFAULT_TODAY, days_gap=3, lookback_days=15,
-                  run_start=None, job_name=lc.JOB_NAME):
+                  run_start=None, job_name=lc.JOB_NAME, output=None):
     """The new STARTED job rows of a daily run."""
-    return lc.open_jobs(spark, read_table(spark, tables_dir, "job"), today, days_gap, lookback_days,
-                        run_start, job_name)
+    job = read_table(spark, tables_dir, "job")
+    return _append(lc.open_jobs(spark, job, today, days_gap, lookback_days, run_start, job_name), job, "job", output)
 
 
-def register_granules_job(spark, tables_dir, today=dp.DEFAULT_TODAY, max_downloads=None, **options):
+def register_granules_job(spark, tables_dir, today=dp.DEFAULT_TODAY, max_downloads=None, output=None, **options):
     """NOT_STARTED ledger rows for the new products of the (capped) plan."""
-    rows = dp.plan_rows(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "granule"),
-                        today, max_downloads=max_downloads, **options)
-    return lc.register_granules(rows, lc.next_id(read_table(spark, tables_dir, "job")))
+    granule = read_table(spark, tables_dir, "granule")
+    rows = dp.plan_rows(read_table(spark, tables_dir, "products"), granule, today, max_downloads=max_downloads, **options)
+    return _append(lc.register_granules(rows, lc.next_id(read_table(spark, tables_dir, "job"))), granule, "granule", output)
 
 
 def close_jobs_job(spark, tables_dir, as_of="2025-05-04 00:00:00", output=None):
     """The job table with settled STARTED jobs marked SUCCESS."""
-    job = lc.close_jobs(read_table(spark, tables_dir, "job"), read_table(spark, tables_dir, "transfer_event"),
-                        as_of)
-    return _finish(spark, job, output)
+    job = read_table(spark, tables_dir, "job")
+    return _finish(spark, lc.close_jobs(job, read_table(spark, tables_dir, "transfer_event"), as_of), output, job, "job")
 
 
 def fail_stale_jobs_job(spark, tables_dir, as_of="2025-05-04 00:00:00", failed_ids=(), output=None):
     """The job table with raised and overdue jobs marked FAILED."""
-    return _finish(spark, lc.fail_stale_jobs(read_table(spark, tables_dir, "job"), as_of, failed_ids), output)
+    job = read_table(spark, tables_dir, "job")
+    return _finish(spark, lc.fail_stale_jobs(job, as_of, failed_ids), output, job, "job")
 
 
 def apply_transfers_job(spark, tables_dir, output=None):
     """The next granule ledger after the transfer outcome events."""
     granule = read_table(spark, tables_dir, "granule")
-    return _finish(spark, lc.apply_transfers(granule, read_table(spark, tables_dir, "transfer_event")), output)
+    return _finish(spark, lc.apply_transfers(granule, read_table(spark, tables_dir, "transfer_event")), output, granule, "granule")
+
 
+def apply_transfers_report_job(spark, tables_dir):
+    """How many distinct transfer events there are, and how many of them the granule ledger takes in."""
+    return lc.applied_events(read_table(spark, tables_dir, "granule"), read_table(spark, tables_dir, "transfer_event"))
 
-def append_logs_job(spark, tables_dir):
+
+def append_logs_job(spark, tables_dir, output=None):
     """Log rows to append for every transfer event not logged before."""
-    return lc.append_logs(read_table(spark, tables_dir, "transfer_event"),
-                          read_table(spark, tables_dir, "job_log"))
+    log = read_table(spark, tables_dir, "job_log")
+    return _append(lc.append_logs(read_table(spark, tables_dir, "transfer_event"), log), log, "job_log", output)
 
 
 def failure_logs_job(spark, tables_dir):
@@ -122,6 +151,11 @@ def failure_logs_job(spark, tables_dir):
 
 
 # Expected results in SQL.
+APPLY_TRANSFERS_REPORT_SQL = """
+SELECT count(*) AS events, count(*) FILTER (uuid IN (SELECT uuid FROM granule)) AS applied
+FROM (SELECT DISTINCT uuid, job_id, seq FROM transfer_event)
+"""
+
 CONSTRAINT_VIOLATIONS_SQL = """
 SELECT 'granule' table_name, uuid row_key, 'duplicate_key' rule, 'uuid' column_name
 FROM granule WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) > 1

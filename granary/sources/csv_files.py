@@ -26,7 +26,7 @@ def parse_csv_document(text: str) -> tuple[list[str], list[list[str]]]:
     """Header and data records of one CSV document (RFC 4180 quoting, LF or CRLF line ends).
 
     A leading byte-order mark is dropped. Blank lines between records are skipped. A record
-    shorter than the header gets '' for the missing fields.
+    shorter than the header gets '' for the missing fields; a longer one keeps its surplus fields.
     """
     if text.startswith("\ufeff"):
         text = text[1:]
@@ -38,18 +38,20 @@ def parse_csv_document(text: str) -> tuple[list[str], list[list[str]]]:
         return [], []
     header, data = records[0], records[1:]
     width = len(header)
-    return header, [(r + [""] * width)[:width] for r in data]
+    return header, [r + [""] * (width - len(r)) for r in data]
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cells(batches: Iterator[pd.DataFrame], whole: bool = False) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = {"file_name": [], "row_number": [], "column": [], "value": []}
         for name, text in zip(batch["file_name"], batch["content"]):
             if text is None:
                 continue
             header, rows = parse_csv_document(text)
-            for number, record in enumerate(rows, start=1):
-                for column, value in zip(header, record):
+            records = [header, *rows] if whole else rows
+            for number, record in enumerate(records, start=0 if whole else 1):
+                surplus = len(record) - len(header) if whole else 0
+                for column, value in zip(header + [None] * surplus, record):
                     out["file_name"].append(name)
                     out["row_number"].append(number)
                     out["column"].append(column)
@@ -58,10 +60,13 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(out).astype({"row_number": "int32"})
 
 
-def csv_cells(files: DataFrame) -> DataFrame:
-    """One row per (file, data record, header column): the field text exactly, '' when empty."""
+def csv_cells(files: DataFrame, whole: bool = False) -> DataFrame:
+    """One row per (file, data record, header column): the field text exactly, '' when empty.
+
+    With ``whole``, the header comes as record 0, and fields beyond it as cells without a column.
+    """
     ship_to_executors(files.sparkSession)
-    return files.select("file_name", "content").mapInPandas(_cells, CELL_SCHEMA)
+    return files.select("file_name", "content").mapInPandas(lambda batches: _cells(batches, whole), CELL_SCHEMA)
 
 
 def csv_scan_job(spark, tables_dir: str) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from granary import schemas
+from granary.session import ship_to_executors
 
 # Stored types that may be read as the declared type without loss.
 _WIDENINGS = {
@@ -41,15 +48,35 @@ def check_stored_schema(stored: T.StructType, declared: T.StructType) -> None:
         raise ValueError("stored table does not match its declared schema: " + "; ".join(problems))
 
 
+def stored_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas of the Parquet files at ``path``, from their footers, which tasks read."""
+    ship_to_executors(spark)
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return [table.schema]
+
+    def footers(batches):
+        for batch in batches:
+            for file in batch["file"]:
+                fs, name = pafs.FileSystem.from_uri(file)
+                with fs.open_input_file(name) as opened:
+                    yield pd.DataFrame({"stored": [from_arrow_schema(pq.read_schema(opened), prefer_timestamp_ntz=True).json()]})
+
+    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    return [T.StructType.fromJson(json.loads(r.stored)) for r in names.mapInPandas(footers, "stored string").distinct().collect()]
+
+
 def ledger_scan(spark: SparkSession, path: str, table: str = "granule") -> DataFrame:
     """Read a ledger table at ``path`` as it is stored, with its declared names and types.
 
     Nothing is fixed or dropped: duplicate keys, lower-case statuses, over-long text and nulls in
-    required columns all come back. Reading fails when a declared column is missing or stored
+    required columns all come back. Reading fails when any file lacks a declared column or stores it
     with an incompatible type. Only the file footers are read for the check.
     """
     declared = schemas.TABLES[table]
-    check_stored_schema(spark.read.parquet(path).schema, declared)
+    for stored in stored_schemas(spark, path):
+        check_stored_schema(stored, declared)
     return spark.read.schema(declared).parquet(path)
 
 

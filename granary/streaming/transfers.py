@@ -32,6 +32,10 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
+LEDGER_BUCKETS = 64  # parts of the merged ledger that are rewritten separately
+LEDGER_SCHEMA = T.StructType([*schemas.GRANULE.fields, T.StructField("bucket", T.IntegerType())])
+
+
 def status_aggregation(events: DataFrame) -> DataFrame:
     """Per uuid: last status by (job_id, seq), last success, last error, and attempts.
 
@@ -71,30 +75,44 @@ def transfer_status_stream(spark: SparkSession, events: DataFrame, updates_sink:
                            ledger: DataFrame | None = None, ledger_root: str | None = None) -> None:
     """Keep each granule's transfer state; append every batch's changed states to ``updates_sink``.
 
-    With ``ledger`` and ``ledger_root``, each batch also writes the next ledger version under
-    ``ledger_root/batch=<id>`` (the previous version merged with the changed states).
+    With ``ledger`` and ``ledger_root``, each batch is also merged into the ledger kept there, which starts as ``ledger``
+    and is dealt into buckets by uuid. A batch writes new versions of the buckets it touches and leaves the others
+    alone; ``read_merged_ledger`` reads the latest version of each.
     """
+    bucket = F.pmod(F.xxhash64("uuid"), F.lit(LEDGER_BUCKETS)).cast("int")
+    if ledger is not None and ledger_root and read_sink(spark, ledger_root, LEDGER_SCHEMA).isEmpty():
+        write_batch(ledger.withColumn("bucket", bucket).repartition("bucket"), ledger_root, -1, ["bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates_sink, batch_id)
         if ledger is not None and ledger_root:
-            current = read_sink(spark, updates_sink, STATUS_SCHEMA)
-            states = latest_per_key(current, ["uuid"], STATUS_COLUMNS)
-            apply_status(ledger, states).write.mode("overwrite").parquet(f"{ledger_root}/batch={batch_id}")
+            states = read_sink(spark, updates_sink, STATUS_SCHEMA).filter(F.col("batch_id") == batch_id).drop("batch_id")
+            touched = [r.bucket for r in states.select(bucket.alias("bucket")).distinct().collect()]  # LEDGER_BUCKETS at most
+            current = read_merged_ledger(spark, ledger_root, touched, before_batch=batch_id)
+            write_batch(apply_status(current, states).withColumn("bucket", bucket).repartition("bucket"), ledger_root, batch_id, ["bucket"])
 
     run_until_caught_up(status_aggregation(events), handle, checkpoint, output_mode="update")
 
 
+def read_merged_ledger(spark: SparkSession, ledger_root: str, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame:
+    """The granule ledger that ``transfer_status_stream`` keeps, or some of its buckets, as of its latest or an earlier batch."""
+    rows = read_sink(spark, ledger_root, LEDGER_SCHEMA, before_batch)
+    if buckets is not None:
+        rows = rows.filter(F.col("bucket").isin(buckets))
+    latest = rows.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(F.broadcast(latest), ["bucket", "batch_id"]).select(schemas.GRANULE.fieldNames())
+
+
 def read_transfer_status(spark: SparkSession, updates_sink: str) -> DataFrame:
     """Current state per uuid from the update log."""
     return latest_per_key(read_sink(spark, updates_sink, STATUS_SCHEMA), ["uuid"], STATUS_COLUMNS)
 
 
 def stream_transfer_status_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the stored events; return each granule's current transfer state."""
+    """Stream the stored events and merge them into the ledger; return each granule's current transfer state."""
     root = root or scratch_path(spark, "transfer-status")
     transfer_status_stream(spark, table_stream(spark, tables_dir, "transfer_event"), f"{root}/updates",
-                           f"{root}/checkpoint")
+                           f"{root}/checkpoint", read_table(spark, tables_dir, "granule"), f"{root}/granule")
     return read_transfer_status(spark, f"{root}/updates")
 
 

@@ -8,7 +8,20 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from granary.functions.ranking import ordered_position
+from granary.functions.ranking import ordered_position, time_position
+
+
+def test_lazy_positions_equal_a_window(spark):
+    """Hot seconds, shared and missing times, and two groups; nothing runs while the plan is built."""
+    rows = [(f"{(i * 7919) % 10007:05x}", i % 2, None if i % 50 == 0 else f"2025-01-01 00:00:{i % 3:02d}.{'000000' if i % 4 else i % 7}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "uuid string, day int, t string").withColumn("ts", F.col("t").cast("timestamp_ntz"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("lazy", "building the plan")
+    plan = time_position(df, ["day"], "ts", "uuid")
+    assert not tracker.getJobIdsForGroup("lazy")
+    expected = F.row_number().over(Window.partitionBy("day").orderBy(F.col("ts").asc_nulls_last(), "uuid"))
+    assert plan.filter(F.col("position") != 0).exceptAll(df.withColumn("position", expected).select(plan.columns)).count() == 0
+    assert time_position(df, ["day"], "ts", "uuid", limit=7).count() == 14
 
 
 def _rows(spark, n_hot=3000, n_other=500):

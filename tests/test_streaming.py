@@ -146,17 +146,27 @@ def reports_sql():
 def test_transfer_status_stream_merges_into_ledger(spark, small_dir):
     from granary.operators.lifecycle import apply_transfers
     landing, files = _split_table(small_dir, "transfer_event", "received_at", 2)
-    _release(files, 2)
     root = tempfile.mkdtemp(prefix="granary-ledger-")
     granule = read_table(spark, small_dir, "granule")
-    transfers.transfer_status_stream(spark, table_stream(spark, landing, "transfer_event", 1), f"{root}/u",
-                                     f"{root}/cp", ledger=granule, ledger_root=f"{root}/ledger")
-    last = max(int(n.split("=")[1]) for n in os.listdir(f"{root}/ledger") if n.startswith("batch="))
-    merged = spark.read.parquet(f"{root}/ledger/batch={last}")
+    for released in (1, 2):  # the second call goes on from the first one's ledger
+        _release(files, released)
+        transfers.transfer_status_stream(spark, table_stream(spark, landing, "transfer_event", 1), f"{root}/u",
+                                         f"{root}/cp", ledger=granule, ledger_root=f"{root}/ledger")
+    merged = transfers.read_merged_ledger(spark, f"{root}/ledger")
     expected = apply_transfers(granule, read_table(spark, small_dir, "transfer_event"))
     assert _rows(merged.select(*expected.columns)) == _rows(expected)
 
 
+def test_only_touched_parts_of_the_ledger_are_rewritten(spark, small_dir):
+    landing, root = tempfile.mkdtemp(prefix="granary-one-"), tempfile.mkdtemp(prefix="granary-ledger-")
+    one = read_table(spark, small_dir, "transfer_event").limit(1)
+    one.coalesce(1).write.parquet(f"{landing}/transfer_event.parquet")
+    transfers.transfer_status_stream(spark, table_stream(spark, landing, "transfer_event"), f"{root}/u", f"{root}/cp",
+                                     ledger=read_table(spark, small_dir, "granule"), ledger_root=f"{root}/ledger")
+    first, second = sorted(n for n in os.listdir(f"{root}/ledger") if n.startswith("batch_id="))
+    assert len(os.listdir(f"{root}/ledger/{first}")) > 20 and len(os.listdir(f"{root}/ledger/{second}")) <= 1
+
+
 def test_latest_listings_stream_feeds_the_plan(spark, sf_dir):
     from granary.operators.selection import latest_listing
     from granary.plans import download_plan as dp

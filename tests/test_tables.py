@@ -278,6 +278,58 @@ def test_ledger_scan_checks_declared_schema(spark, sf_dir):
         ledger_scan(spark, bad)
 
 
+def test_ledger_scan_checks_every_file(spark, sf_dir):
+    from granary.sources.tables import ledger_scan
+    folder = os.path.join(tempfile.mkdtemp(prefix="granary-mixed-"), "granule")
+    granule = read_table(spark, sf_dir, "granule").limit(50)
+    granule.coalesce(1).write.parquet(folder)
+    granule.coalesce(1).write.mode("append").parquet(folder)
+    assert ledger_scan(spark, folder).count() == 100
+    granule.drop("checksum").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match="checksum"):
+        ledger_scan(spark, folder)
+
+
+def test_batches_inserted_at_once_share_no_id(spark):
+    job_log = spark.createDataFrame([(150, None, None, "INFO", "s", "d")], schemas.JOB_LOG)
+    batch = spark.range(40).selectExpr("cast(id as string) AS summary").repartition(5)
+    ids = [r.id for writer in range(3) for r in tb.insert_rows(job_log, batch, "job_log", writer, 3).collect()]
+    assert len(set(ids)) == 120 and min(ids) > 150
+    with pytest.raises(ValueError):
+        tb.insert_rows(job_log, batch, "job_log", 3, 3)
+
+
+def test_csv_report_knows_headers_and_surplus_fields(spark):
+    # Made-up uploads: a header alone, a record with two fields too many, and a good file.
+    files = spark.createDataFrame([
+        (name, "granule", None, text) for name, text in (
+            ("header", "uuid,title\n"), ("wide", "uuid,title\na,b,c,d\n"), ("good", "uuid,title\na,new\nb,new\n"), ("empty", ""))],
+        schemas.UPSERT_FILES)
+    merged, report = tb.csv_upsert(_granule(spark, [("a", "old", None, None, None, False, 1, None, "SUCCESS")]), files, "granule")
+    assert {(r.file_name, r.status, r.updated_rows) for r in report.collect()} == {
+        ("header", "applied", 0), ("wide", "rejected", 1), ("good", "applied", 2), ("empty", "rejected", 0)}
+    assert {(r.uuid, r.title) for r in merged.collect()} == {("a", "new"), ("b", "new")}
+
+
+def test_jobs_append_to_the_next_version(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="granary-out-")
+    for name, job in (("job", tj.open_jobs_job), ("granule", tj.register_granules_job), ("job_log", tj.append_logs_job)):
+        new = job(spark, small_dir, output=f"{out}/{name}")
+        before, after = read_table(spark, small_dir, name), spark.read.parquet(f"{out}/{name}")
+        assert new.count() > 0 and after.count() == before.count() + new.count()
+
+
+def test_a_write_may_not_add_violations(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="granary-out-")
+    with pytest.raises(ValueError, match="new constraint violations"):
+        tj.update_by_key_job(spark, small_dir, updates=[(5, {"status": "DONE"})], output=f"{out}/job")
+    assert not os.path.exists(f"{out}/job")
+    # The stored ledger has faults of its own, which do not stop a deletion.
+    some = [r.uuid for r in read_table(spark, small_dir, "granule").limit(2).collect()]
+    left = tj.delete_by_key_job(spark, small_dir, keys=some, output=f"{out}/granule")
+    assert left.filter(F.col("uuid").isin(some)).count() == 0 and left.count() > 0
+
+
 def test_refuse_violations_blocks_bad_batch(spark):
     bad = _granule(spark, [("a", None, None, None, None, False, 1, None, "SUCCESS")])
     with pytest.raises(ValueError):

@@ -2,8 +2,9 @@
 
 Texts are split into pieces, and the distinct pieces of a batch of texts are encoded once: their bytes are
 folded, merge by merge, by the ranks of a vocabulary that stands in the plan as a literal. Each batch passes
-through these steps in one task, so nothing is shuffled. Decoding joins the bytes of each id. Bytes are
-written as pairs of hexadecimal digits while they are folded.
+through these steps in one task, so no text is shuffled. Pieces that are frequent in a sample are encoded
+beforehand, once for all batches. Decoding joins the bytes of each id. Bytes are written as pairs of
+hexadecimal digits while they are folded.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ BUCKETS = 4096
 NO_MERGE = 2**31 - 1
 BATCH_LETTERS = 16_000_000  # text that shares one table of encoded pieces
 ROW_PIECES = 1_000  # pieces encoded in one row
+SAMPLE_BYTES = 64_000_000  # text in which frequent pieces are looked for
 LONG_PIECE = 100  # bytes from which a piece merges all equal pairs at once
 
 
@@ -130,36 +133,82 @@ def _fold_with(piece: Column, table: Column) -> Column:
     return _ranks_of(F.when(size == 1, parts).otherwise(folded), table)
 
 
-def _split(kind: pa.DataType):
+@dataclass
+class Encoded:
+    """Pieces, and the ids of all of them one after another."""
+
+    pieces: list[str]
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
+class Numbers(dict):
+    """Numbers for the pieces of a batch: frequent pieces have theirs already, new ones get the next."""
+
+    def __init__(self, frequent: dict[str, int]):
+        super().__init__()
+        self.frequent, self.new = frequent, []
+
+    def __missing__(self, piece: str) -> int:
+        number = self.frequent.get(piece)
+        if number is None:
+            number = len(self.frequent) + len(self.new)
+            self.new.append(piece)
+        self[piece] = number
+        return number
+
+
+def encode_frequent(documents: DataFrame, encode) -> Encoded:
+    """The pieces that occur more than once in a sample of the texts of bounded size, encoded.
+
+    They only save work: every other piece is encoded with the batch that holds it.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sample = documents.filter(F.pmod(F.xxhash64("text"), F.lit(1 + size // SAMPLE_BYTES)) == 0).select("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch.column("text").to_pylist():
+                counts.update(split_pieces(text))
+            yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["piece", "n"])
+
+    frequent = sample.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n")).filter("n > 1")
+    # Gathered into rows of many pieces, as the batches send them.
+    rows = (frequent.groupBy(F.pmod(F.xxhash64("piece"), F.lit(512)).alias("part")).agg(F.collect_list("piece").alias("pieces"))
+            .select("pieces", encode("pieces").alias("encoded")).toArrow())
+    pieces, encoded = rows.column("pieces").combine_chunks().flatten(), rows.column("encoded").combine_chunks().flatten()
+    return Encoded(pieces.to_pylist(), encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64))
+
+
+def _split(kind: pa.DataType, shared):
     """Batches of documents as rows of distinct pieces, and then one row per document with the numbers of its pieces."""
     def rows(ids: list, pieces: list, numbers: list) -> pa.RecordBatch:
         return pa.record_batch([pa.array(ids, kind), pa.array(pieces, pa.list_(pa.string())), pa.array(numbers, pa.list_(pa.int32()))],
                                ["doc_id", "pieces", "numbers"])
 
-    def told(ids: list, numbers: dict[str, int], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        pieces = list(numbers)
+    def told(ids: list, pieces: list[str], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         some = [pieces[i:i + ROW_PIECES] for i in range(0, len(pieces), ROW_PIECES)] or [[]]
         yield rows([None] * len(some), some, [None] * len(some))
         yield rows(ids, [None] * len(ids), texts)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = {piece: number for number, piece in enumerate(shared.value.pieces)}
+        ids, texts, letters, numbers = [], [], 0, Numbers(frequent)
         for batch in batches:
-            ids, texts, letters, numbers = [], [], 0, defaultdict()
-            numbers.default_factory = numbers.__len__
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids.append(doc_id)
                 texts.append(np.fromiter(map(numbers.__getitem__, split_pieces(text)), np.int32))
                 letters += len(text or "")
                 if letters >= BATCH_LETTERS:
-                    yield from told(ids, numbers, texts)
-                    ids, texts, letters = [], [], 0
-                    numbers.clear()
-            if ids:
-                yield from told(ids, numbers, texts)
+                    yield from told(ids, numbers.new, texts)
+                    ids, texts, letters, numbers = [], [], 0, Numbers(frequent)
+        if ids:
+            yield from told(ids, numbers.new, texts)
     return split
 
 
-def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join(batches: Iterator[pa.RecordBatch], frequent: Encoded) -> Iterator[pa.RecordBatch]:
     """Each document with the ids of its pieces, which the rows before it hold."""
     table, sizes, ends, fresh = [], [], None, True
     for batch in batches:
@@ -170,7 +219,7 @@ def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(run[0], len(run))
             if not is_text[run[0]]:
                 if fresh:
-                    table, sizes, fresh = [], [], False
+                    table, sizes, fresh = [frequent.ids], [frequent.lengths], False
                 pieces = part.column("encoded").flatten()
                 table.append(pieces.flatten().to_numpy())
                 sizes.append(pieces.value_lengths().to_numpy())
@@ -195,10 +244,14 @@ def encode_documents(documents: DataFrame, ranks: dict[str, int]) -> DataFrame:
     ship_to_executors(documents.sparkSession)
     field = documents.select("doc_id").schema[0]
     kind = field.dataType.simpleString()
-    split = documents.select("doc_id", "text").mapInArrow(_split(to_arrow_type(field.dataType)), f"doc_id {kind}, pieces array<string>, numbers array<int>")
+    literal = rank_literal(ranks)
+    encode = lambda pieces: _let(literal, lambda table: F.transform(pieces, lambda piece: _let(F.hex(piece), lambda digits: _encode(digits, table))))
+    shared = documents.sparkSession.sparkContext.broadcast(encode_frequent(documents, encode))
+    split = documents.select("doc_id", "text").mapInArrow(_split(to_arrow_type(field.dataType), shared),
+                                                          f"doc_id {kind}, pieces array<string>, numbers array<int>")
     # These steps run one after another on each row of a task, so a document follows on the pieces of its batch.
-    encoded = _let(rank_literal(ranks), lambda table: F.transform("pieces", lambda piece: _let(F.hex(piece), lambda digits: _encode(digits, table))))
-    return split.select("doc_id", "numbers", encoded.alias("encoded")).mapInArrow(_join, f"doc_id {kind}, ids array<int>")
+    return (split.select("doc_id", "numbers", encode("pieces").alias("encoded"))
+            .mapInArrow(lambda batches: _join(batches, shared.value), f"doc_id {kind}, ids array<int>"))
 
 
 def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:

@@ -31,7 +31,7 @@ BUCKETS = 4096
 NO_MERGE = 2**31 - 1
 BATCH_LETTERS = 16_000_000  # text that shares one table of encoded pieces
 ROW_PIECES = 1_000  # pieces encoded in one row
-SAMPLE_BYTES = 64_000_000  # text in which frequent pieces are looked for
+SAMPLE_BYTES = 200_000_000  # text in which frequent pieces are looked for
 LONG_PIECE = 100  # bytes from which a piece merges all equal pairs at once
 
 

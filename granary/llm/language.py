@@ -242,7 +242,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, column: str =
         parts = (shared.value.predict(texts[i:i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE))
         return pd.DataFrame(chain.from_iterable(parts), columns=["lang", "score"])
 
-    return documents.withColumn(column, predict("text"))
+    # Spark would repeat a deterministic function where a filter uses its result as well.
+    return documents.withColumn(column, predict.asNondeterministic()("text"))
 
 
 def labelled_languages(documents: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:

@@ -82,15 +82,18 @@ def _sampled_features(documents: DataFrame, rows: int, total: int) -> np.ndarray
 
 
 def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int) -> tuple[np.ndarray, float]:
-    """Fit weights by Adam. Without a prior, unlabelled rows simply count as negatives."""
+    """Fit weights by Adam. Without a prior, unlabelled rows simply count as negatives.
+
+    Rows and what they are multiplied by are 32-bit floats, so that no step copies them to wider ones.
+    """
     weights = np.zeros(positive.shape[1] + 1)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
 
     def gradient(rows, slope):
-        return np.append(slope @ rows, slope.sum()) / len(rows)
+        return np.append(slope.astype(rows.dtype) @ rows, slope.sum()) / len(rows)
 
     for step in range(1, steps + 1):
-        good, mixed = (sigmoid(x @ weights[:-1] + weights[-1]) for x in (positive, unlabelled))
+        good, mixed = (sigmoid((x @ weights[:-1].astype(x.dtype)).astype(float) + weights[-1]) for x in (positive, unlabelled))
         if prior is None:
             grad = gradient(positive, good - 1) + gradient(unlabelled, mixed)
         else:
@@ -143,9 +146,14 @@ def fit_quality(documents: DataFrame, positives: DataFrame, sample_rows: int = 4
     if not len(good) or not len(mixed):
         known = 0.5 if prior is None else prior
         return QualityModel(np.zeros(65536), np.zeros(2), float(np.log(known / (1 - known))), known)
-    both = np.concatenate([good, mixed])
-    centre, spread = both.mean(0), both.std(0) + 0.03  # the constant damps rare byte pairs
-    good, mixed = (good - centre) / spread, (mixed - centre) / spread
+    share = len(good) / (len(good) + len(mixed))
+    centre = share * good.mean(0) + (1 - share) * mixed.mean(0)
+    for rows in (good, mixed):
+        rows -= centre
+    square = lambda rows: np.einsum("ij,ij->j", rows, rows) / len(rows)
+    spread = np.sqrt(share * square(good) + (1 - share) * square(mixed)) + np.float32(0.03)  # the constant damps rare byte pairs
+    for rows in (good, mixed):
+        rows /= spread
     if prior is None:
         weights, _ = _descend(good[::2], mixed[::2], None, steps // 2)
         held_good, held_mixed = (x[1::2] if len(x) > 1 else x for x in (good, mixed))

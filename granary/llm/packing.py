@@ -1,9 +1,8 @@
 """Packing documents into fixed-length training sequences with little padding.
 
-Each document's tokens, closed by an end token, are cut into whole sequences and a remainder. The
-documents are dealt at random into groups; in each group the remainders go, longest first, into
-the first sequence with room for them, which a tournament tree over the free room finds in
-logarithmic time.
+Each document's tokens, closed by an end token, are cut into whole sequences and a remainder. These
+pieces are dealt at random into groups; in each group they go, longest first, into the first
+sequence with room for them, which a tournament tree over the free room finds in logarithmic time.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from granary.llm.tokens import PieceEncoder, default_tokenizer
 from granary.session import ship_to_executors
 
 GROUP_DOCUMENTS = 4096
+GROUP_BYTES = 16_000_000  # text of one group; its tokens take about as much memory
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,21 +52,25 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
     ``ids`` holds the piece's tokens as little-endian unsigned 32-bit numbers; ``start`` is the number
     of its document's tokens before it; the pieces of a sequence lie one after another from
     offset 0. A null or empty text is its end token alone. Rows with repeated or null ids are packed
-    like any other. Groups hold about ``GROUP_DOCUMENTS`` documents whatever the size of the corpus.
+    like any other. Groups hold the pieces of about ``GROUP_DOCUMENTS`` documents, and fewer where texts are long,
+    whatever the size of the corpus; the pieces of one long document are spread over all groups.
     """
     ship_to_executors(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(PieceEncoder(tokenizer_file))
-    groups = max(1, -(-documents.count() // GROUP_DOCUMENTS))
+    size = documents.agg(F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = max(1, -(-size["documents"] // GROUP_DOCUMENTS), -(-size["bytes"] // GROUP_BYTES))
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in range(0, len(batch), 256):
                 rows = []
-                for doc_id, text, group in batch.iloc[part:part + 256].itertuples(index=False):
+                for doc_id, text in batch.iloc[part:part + 256].itertuples(index=False):
                     ids = shared.value.encode(text) + end
-                    rows += [(group, doc_id, start // 4, ids[start:start + 4 * capacity], len(ids) // 4)
-                             for start in range(0, len(ids), 4 * capacity)]
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start:start + 4 * capacity]
+                        group = xxhash.xxh64_intdigest(b"%d %b %b" % (start, str(doc_id).encode(), piece)) % groups
+                        rows.append((group, doc_id, start // 4, piece, len(ids) // 4))
                 yield pd.DataFrame(rows, columns=["group", "doc_id", "start", "ids", "doc_tokens"])
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -76,8 +81,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
             ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
     kind = dict(documents.dtypes)["doc_id"]
-    dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.lit("group")), F.lit(groups)).alias("group"))
-    pieces = dealt.mapInPandas(cut, f"group long, doc_id {kind}, start long, ids binary, doc_tokens long")
+    pieces = documents.select("doc_id", "text").mapInPandas(cut, f"group long, doc_id {kind}, start long, ids binary, doc_tokens long")
     return pieces.groupBy("group").applyInPandas(
         pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

@@ -14,7 +14,7 @@ from granary import schemas
 from granary.operators import lifecycle as lc
 from granary.operators import tables as tb
 from granary.plans import table_jobs as tj
-from granary.sources.csv_files import csv_scan_job, parse_csv_document
+from granary.sources.csv_files import csv_cells, csv_scan_job, parse_csv_document, split_document
 from granary.sources.tables import read_table, table_path
 from tests.conftest import assert_same_rows, duck_for
 
@@ -165,6 +165,41 @@ def test_csv_parsing_edges():
     assert rows == [["a", 'x, "quoted"\r\nline'], ["b", ""]]
 
 
+# made-up CSV text for the test: quoted line ends, doubled quotes, a stray quote, a lone CR, blank lines, short and wide records
+LARGE_CSV = "\ufeffuuid,title,size\r\n" + "".join(
+    f'u{i},"line {i}\r\nsaid ""so"", twice\n",{i}\r\nv{i},5" wide\n\nw{i},a\rb,c,surplus\n' for i in range(400))
+
+
+@pytest.mark.parametrize("text", [LARGE_CSV, LARGE_CSV + "last,one", "a,b\n", "a,b", "", "\n\n", "a\n1\n\n\n"])
+@pytest.mark.parametrize("letters", [1, 50, 3_000, 10**6])
+def test_parts_of_a_csv_file_hold_its_records_once(text, letters):
+    header, rows = parse_csv_document(text)
+    parts = list(split_document(text, letters))
+    found = []
+    for names, first, part in parts:
+        assert names == header and first == len(found) + 1
+        # The header stands before each part, so that the parser fills short records alike.
+        found += parse_csv_document(",".join(names) + "\n" + part)[1]
+    assert found == rows and [first for _, first, _ in parts].count(1) == (1 if header else 0)
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_several_tasks_parse_one_csv_file(spark, whole):
+    files = spark.createDataFrame([("large.csv", LARGE_CSV), ("small.csv", "a,b\n1\n"), ("none.csv", None)], "file_name string, content string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        cells = csv_cells(files, whole, part_letters=2_000)
+        tasks = cells.filter("file_name = 'large.csv'").select(F.spark_partition_id()).distinct().count()
+        in_parts = sorted(map(tuple, cells.collect()), key=repr)
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks > 1
+    assert in_parts == sorted(map(tuple, csv_cells(files, whole).collect()), key=repr)
+    assert ("small.csv", 1, "b", "") in in_parts and (("small.csv", 0, "a", "a") in in_parts) == whole
+
+
 def test_csv_upsert_last_row_wins_and_bad_file_changes_nothing(spark):
     g = _granule(spark, [("a", "old", None, None, "C1", True, 1, None, "SUCCESS"),
                          ("a", "old", None, None, "C1", True, 1, None, "ERROR"),

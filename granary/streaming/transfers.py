@@ -8,6 +8,8 @@ appended to an update log, and the latest row per key is the current answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,27 @@ def apply_status(granule: DataFrame, status: DataFrame) -> DataFrame:
         F.coalesce(F.col("_status"), F.col("download_status")).alias("download_status"))
 
 
+def _bucket():
+    return F.pmod(F.xxhash64("uuid"), F.lit(LEDGER_BUCKETS)).cast("int")
+
+
+def start_merged_ledger(ledger: DataFrame, ledger_root: str) -> None:
+    """Deal ``ledger`` into buckets by uuid under ``ledger_root``, unless a ledger is kept there already."""
+    if read_sink(ledger.sparkSession, ledger_root, LEDGER_SCHEMA).isEmpty():
+        write_batch(ledger.withColumn("bucket", _bucket()).repartition("bucket"), ledger_root, -1, ["bucket"])
+
+
+def change_merged_ledger(ledger_root: str, version: int, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Write as ``version`` what ``change`` makes of the buckets that the uuids of ``changes`` fall into.
+
+    It works on the versions before, so writing the same version again gives the same ledger.
+    """
+    touched = [r.bucket for r in changes.select(_bucket().alias("bucket")).distinct().collect()]  # LEDGER_BUCKETS at most
+    if touched:
+        current = read_merged_ledger(changes.sparkSession, ledger_root, touched, before_batch=version)
+        write_batch(change(current).withColumn("bucket", _bucket()).repartition("bucket"), ledger_root, version, ["bucket"])
+
+
 def transfer_status_stream(spark: SparkSession, events: DataFrame, updates_sink: str, checkpoint: str,
                            ledger: DataFrame | None = None, ledger_root: str | None = None) -> None:
     """Keep each granule's transfer state; append every batch's changed states to ``updates_sink``.
@@ -79,17 +102,14 @@ def transfer_status_stream(spark: SparkSession, events: DataFrame, updates_sink:
     and is dealt into buckets by uuid. A batch writes new versions of the buckets it touches and leaves the others
     alone; ``read_merged_ledger`` reads the latest version of each.
     """
-    bucket = F.pmod(F.xxhash64("uuid"), F.lit(LEDGER_BUCKETS)).cast("int")
-    if ledger is not None and ledger_root and read_sink(spark, ledger_root, LEDGER_SCHEMA).isEmpty():
-        write_batch(ledger.withColumn("bucket", bucket).repartition("bucket"), ledger_root, -1, ["bucket"])
+    if ledger is not None and ledger_root:
+        start_merged_ledger(ledger, ledger_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, updates_sink, batch_id)
         if ledger is not None and ledger_root:
             states = read_sink(spark, updates_sink, STATUS_SCHEMA).filter(F.col("batch_id") == batch_id).drop("batch_id")
-            touched = [r.bucket for r in states.select(bucket.alias("bucket")).distinct().collect()]  # LEDGER_BUCKETS at most
-            current = read_merged_ledger(spark, ledger_root, touched, before_batch=batch_id)
-            write_batch(apply_status(current, states).withColumn("bucket", bucket).repartition("bucket"), ledger_root, batch_id, ["bucket"])
+            change_merged_ledger(ledger_root, batch_id, states, lambda rows: apply_status(rows, states))
 
     run_until_caught_up(status_aggregation(events), handle, checkpoint, output_mode="update")
 

@@ -9,6 +9,7 @@ suppressed: the name within a licence tag, or "gpl 2" within "lgpl 2 1", says no
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,8 @@ def rules() -> list[dict]:
              "confidence": kind[1], "phrase": phrase} for label, keyword, pattern, kind, phrase in made]
 
 
+FOLDED = 200  # detections whose kept ones are gathered in one list
+
 RULE_TYPE = "array<struct<label:string,keyword:string,pattern:string,priority:int,confidence:double,phrase:boolean>>"
 
 # Only texts with one of these are reduced to plain words and searched; every rule needs one of them.
@@ -134,14 +137,19 @@ def _places(rule: Column) -> Column:
         rule["label"].alias("label"), rule["confidence"].alias("confidence"), rule["phrase"].alias("phrase")))
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out only once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _suppressed(found: Column) -> Column:
     """Detections not inside another of the same or higher priority; counted phrases always stay.
 
     In order of start, widest first, a detection is inside an earlier one exactly when the furthest
-    end so far, among those of its priority or above, reaches its own end.
+    end so far, among those of its priority or above, reaches its own end. Each step copies the list of what is kept, so
+    the list starts anew every ``FOLDED`` detections.
     """
-    kept = F.filter(found, lambda d: F.lit(False))  # an empty list of the same type
-    start = F.struct(F.lit(-1).alias("any_end"), F.lit(-1).alias("tag_end"), kept.alias("kept"))
+    ends = [F.lit(-1).alias("any_end"), F.lit(-1).alias("tag_end")]
 
     def step(state, d):
         last, tag = -d["minus_last"], d["minus_priority"] == -TAG[0]
@@ -151,7 +159,16 @@ def _suppressed(found: Column) -> Column:
             F.when(tag, F.greatest(state["tag_end"], last)).otherwise(state["tag_end"]).alias("tag_end"),
             F.when(inside & ~d["phrase"], state["kept"]).otherwise(F.concat(state["kept"], F.array(d))).alias("kept"))
 
-    return F.aggregate(F.array_sort(found), start, step, lambda state: state["kept"])
+    def fold(detections):
+        def block(state, number):
+            begin = F.struct(state["any_end"].alias("any_end"), state["tag_end"].alias("tag_end"), F.slice(detections, 1, 0).alias("kept"))
+            return _named(F.aggregate(F.slice(detections, number * FOLDED + 1, FOLDED), begin, step), lambda s: F.struct(
+                s["any_end"].alias("any_end"), s["tag_end"].alias("tag_end"), F.concat(state["kept"], F.array(s["kept"])).alias("kept")))
+
+        blocks = F.sequence(F.lit(0), F.floor(F.size(detections) / FOLDED).cast("int"))
+        return F.aggregate(blocks, F.struct(*ends, F.slice(F.array(detections), 1, 0).alias("kept")), block, lambda state: F.flatten(state["kept"]))
+
+    return _named(F.sort_array(found), fold)
 
 
 def detect_licences(documents: DataFrame) -> DataFrame:

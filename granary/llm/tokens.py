@@ -21,7 +21,7 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPAC
 LATIN = "A-Za-zÀ-ÖØ-öø-ƺ"
 LATIN_TEXT = re.compile(rf"[\t-\r -~{LATIN}]*")
 LATIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\t-\r {LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-KEPT_PIECES = 500_000  # pieces a worker remembers before it starts afresh
+KEPT_PIECES = 100_000  # pieces a worker remembers before it starts afresh
 KEPT_LETTERS = 40  # longer pieces are encoded each time
 
 

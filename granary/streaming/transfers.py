@@ -10,17 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from granary import schemas
 from granary.functions.ordinals import dense_ids
 from granary.operators.lifecycle import event_log_rows, next_id
 from granary.operators.reports import progress_columns
-from granary.session import scratch_path, ship_to_executors
+from granary.session import scratch_path
 from granary.sources.tables import read_table
 from granary.streaming.runner import latest_per_key, read_sink, run_until_caught_up, table_stream, write_batch
 
@@ -144,56 +142,44 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
-PROGRESS_CHANGE_SCHEMA = T.StructType([
-    T.StructField("job_id", T.LongType()), T.StructField("d_started", T.LongType()),
-    T.StructField("d_completed", T.LongType()), T.StructField("d_failed", T.LongType()),
-])
-TRANSFER_STATE_SCHEMA = T.StructType([
-    T.StructField("succeeded", T.BooleanType()), T.StructField("errored", T.BooleanType()),
-])
+COUNTS = ("started", "completed", "failed")
+
 
+def transfer_firsts(events: DataFrame) -> DataFrame:
+    """Streamed per transfer (job_id, uuid) of a micro-batch: whether it started, settled or completed for the first time.
 
-def _progress_changes(key, batches, state):
-    """For one transfer (job_id, uuid): fold its new events into its state and emit how the job's
-    started, completed and failed counts change."""
-    seen = state.exists
-    succeeded, errored = state.get if seen else (False, False)
-    before_completed = int(seen and succeeded)
-    before_failed = int(seen and errored and not succeeded)
-    for pdf in batches:
-        succeeded = succeeded or bool((pdf["status"] == "SUCCESS").any())
-        errored = errored or bool((pdf["status"] == "ERROR").any())
-    state.update((succeeded, errored))
-    yield pd.DataFrame({"job_id": [key[0]], "d_started": [0 if seen else 1],
-                        "d_completed": [int(succeeded) - before_completed],
-                        "d_failed": [int(errored and not succeeded) - before_failed]})
+    The state keeps the earliest and the latest batch, told by its timestamp, in which each of these was seen. One is new if
+    both are the batch at hand, whichever way the clock was set between batches.
+    """
+    now = F.current_timestamp()  # one value per micro-batch, the same when the batch is replayed
+    seen = {"started": F.lit(True), "settled": F.col("status").isin("SUCCESS", "ERROR"), "completed": F.col("status") == "SUCCESS"}
+    states = events.select("job_id", "uuid", "status", now.alias("now")).groupBy("job_id", "uuid").agg(*[
+        end(F.when(condition, F.col("now"))).alias(f"{name}_{end.__name__}") for name, condition in seen.items() for end in (F.min, F.max)])
+    return states.select("job_id", *[
+        F.coalesce((F.col(f"{name}_min") == now) & (F.col(f"{name}_max") == now), F.lit(False)).alias(name) for name in seen])
 
 
 def job_progress_stream(spark: SparkSession, events: DataFrame, root: str) -> None:
     """Keep each transfer's outcome in streaming state and append, after every micro-batch, the
     new progress of the jobs it touched to ``root/progress``.
 
-    Each batch does work in proportion to its own events and the jobs they touch: the state step
-    emits only count changes, and the previous counts of the touched jobs come from the progress
-    log, which holds one row per job and batch that changed it.
+    Each batch does work in proportion to its own events and the jobs in the progress log: the state step tells
+    what is new of each transfer, and the previous counts of the jobs come from the log, which holds one row per
+    job and batch that touched it.
     """
-    ship_to_executors(spark)
-    changes = (events.select("job_id", "uuid", "status").groupBy("job_id", "uuid")
-               .applyInPandasWithState(_progress_changes, PROGRESS_CHANGE_SCHEMA, TRANSFER_STATE_SCHEMA,
-                                       "append", GroupStateTimeout.NoTimeout))
-    cols = [f.name for f in PROGRESS_SCHEMA.fields if f.name != "job_id"]
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("job_id").agg(*[F.sum(f"d_{c}").alias(f"d_{c}")
-                                              for c in ("started", "completed", "failed")])
+        # A transfer that failed is settled but not completed, so a later success takes it off the failed ones.
+        changes = batch.groupBy("job_id").agg(
+            F.count_if("started").alias("started"), F.count_if("completed").alias("completed"),
+            (F.count_if("settled") - F.count_if("completed")).alias("failed"), F.lit(True).alias("touched"))
         earlier = read_sink(spark, f"{root}/progress", PROGRESS_SCHEMA, before_batch=batch_id)
-        previous = latest_per_key(earlier.join(delta.select("job_id"), "job_id", "left_semi"), ["job_id"], cols)
-        merged = delta.join(previous, "job_id", "left").select(
-            "job_id", *[(F.coalesce(F.col(c), F.lit(0)) + F.col(f"d_{c}")).alias(c)
-                        for c in ("started", "completed", "failed")])
+        previous = latest_per_key(earlier, ["job_id"], list(COUNTS)).withColumn("touched", F.lit(False))
+        # Added up rather than joined, so that the state step runs once and events without a job keep their row.
+        merged = (changes.unionByName(previous).groupBy("job_id")
+                  .agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("touched").alias("touched")).filter("touched"))
         write_batch(progress_columns(merged), f"{root}/progress", batch_id)
 
-    run_until_caught_up(changes, handle, f"{root}/checkpoint")
+    run_until_caught_up(transfer_firsts(events), handle, f"{root}/checkpoint", output_mode="update")
 
 
 def read_job_progress(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,31 @@ def test_job_progress_stream_equals_batch_across_restart(spark, request, folder)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
+def test_job_progress_adds_up_outcomes_that_arrive_in_different_batches(spark):
+    folder = tempfile.mkdtemp(prefix="granary-outcomes-")
+    root = tempfile.mkdtemp(prefix="granary-progress-")
+    batches = [  # events made up for this test
+        [("a", 1, "DOWNLOADING"), ("b", 1, "ERROR"), ("c", None, "DOWNLOADING"), (None, 2, "ERROR")],
+        [("a", 1, "DOWNLOADING"), ("b", 1, "SUCCESS"), ("c", None, "ERROR"), ("d", None, "SUCCESS")],
+        [("a", 1, "ERROR"), ("b", 1, "ERROR"), ("b", 1, "SUCCESS"), ("c", None, "ERROR"), ("e", 3, None)],
+    ]
+    for i, events in enumerate(batches):
+        columns = {name: [event[k] for event in events] for k, name in enumerate(["uuid", "job_id", "status"])}
+        pq.write_table(pa.table(columns, pa.schema([("uuid", pa.string()), ("job_id", pa.int64()), ("status", pa.string())])),
+                       f"{folder}/transfer_event-{i}.parquet")
+        transfers.job_progress_stream(spark, table_stream(spark, folder, "transfer_event"), root)
+    got = transfers.read_job_progress(spark, root).select("job_id", "started", "completed", "failed")
+    assert _rows(got) == sorted([(1, 2, 1, 1), (2, 1, 0, 1), (3, 1, 0, 0), (None, 2, 1, 1)], key=repr)
+
+
+def test_job_progress_state_is_kept_without_python(spark, small_dir, monkeypatch):
+    """A Python call per transfer would take hours for millions of them."""
+    plans = []
+    monkeypatch.setattr(transfers, "run_until_caught_up", lambda stream, *_, **__: plans.append(stream._jdf.queryExecution().logical().toString()))
+    transfers.job_progress_stream(spark, table_stream(spark, small_dir, "transfer_event"), "unused")
+    assert "Aggregate" in plans[0] and "Pandas" not in plans[0]
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_append_logs_stream_once_per_event(spark, request, folder):
     sf_dir = request.getfixturevalue(folder)

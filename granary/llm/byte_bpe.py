@@ -30,6 +30,7 @@ from granary.session import ship_to_executors
 BUCKETS = 4096
 NO_MERGE = 2**31 - 1
 BATCH_LETTERS = 16_000_000  # text that shares one table of encoded pieces
+JOINED_PIECES = 250_000  # pieces of texts whose ids are joined at once, or those of one longer text
 ROW_PIECES = 1_000  # pieces encoded in one row
 SAMPLE_BYTES = 64_000_000  # text in which frequent pieces are looked for
 LONG_PIECE = 100  # bytes from which a piece merges all equal pairs at once
@@ -181,7 +182,7 @@ def encode_frequent(documents: DataFrame, encode) -> Encoded:
     return Encoded(pieces.to_pylist(), encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64))
 
 
-def _split(kind: pa.DataType, shared):
+def _split(kind: pa.DataType, shared_pieces):
     """Batches of documents as rows of distinct pieces, and then one row per document with the numbers of its pieces."""
     def rows(ids: list, pieces: list, numbers: list) -> pa.RecordBatch:
         return pa.record_batch([pa.array(ids, kind), pa.array(pieces, pa.list_(pa.string())), pa.array(numbers, pa.list_(pa.int32()))],
@@ -193,7 +194,7 @@ def _split(kind: pa.DataType, shared):
         yield rows(ids, [None] * len(ids), texts)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = {piece: number for number, piece in enumerate(shared.value.pieces)}
+        frequent = {piece: number for number, piece in enumerate(shared_pieces.value)}
         ids, texts, letters, numbers = [], [], 0, Numbers(frequent)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -208,9 +209,9 @@ def _split(kind: pa.DataType, shared):
     return split
 
 
-def _join(batches: Iterator[pa.RecordBatch], frequent: Encoded) -> Iterator[pa.RecordBatch]:
+def _join(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Each document with the ids of its pieces, which the rows before it hold."""
-    table, sizes, ends, fresh = [], [], None, True
+    table, sizes, fresh = [], [], True
     for batch in batches:
         is_text = batch.column("numbers").is_valid().to_numpy(zero_copy_only=False)
         for run in np.split(np.arange(len(is_text)), np.flatnonzero(np.diff(is_text)) + 1):
@@ -219,7 +220,7 @@ def _join(batches: Iterator[pa.RecordBatch], frequent: Encoded) -> Iterator[pa.R
             part = batch.slice(run[0], len(run))
             if not is_text[run[0]]:
                 if fresh:
-                    table, sizes, fresh = [frequent.ids], [frequent.lengths], False
+                    table, sizes, fresh = [frequent[0]], [frequent[1]], False
                 pieces = part.column("encoded").flatten()
                 table.append(pieces.flatten().to_numpy())
                 sizes.append(pieces.value_lengths().to_numpy())
@@ -227,13 +228,22 @@ def _join(batches: Iterator[pa.RecordBatch], frequent: Encoded) -> Iterator[pa.R
             if not fresh:
                 ids, lengths, fresh = np.concatenate(table), np.concatenate(sizes).astype(np.int64), True
                 starts = np.cumsum(lengths) - lengths
-            numbers = part.column("numbers").flatten().to_numpy()
-            each = lengths[numbers]
-            ends = np.append(0, np.cumsum(each))
-            places = np.repeat(starts[numbers] - ends[:-1], each) + np.arange(ends[-1])
-            texts = np.append(0, np.cumsum(part.column("numbers").value_lengths().to_numpy()))
-            found = pa.ListArray.from_arrays(pa.array(ends[texts], pa.int32()), pa.array(ids[places], pa.int32()))
-            yield pa.record_batch([part.column("doc_id"), found], ["doc_id", "ids"])
+            for some in _slices(part):
+                numbers = some.column("numbers").flatten().to_numpy()
+                each = lengths[numbers]
+                ends = np.append(0, np.cumsum(each))
+                places = np.repeat(starts[numbers] - ends[:-1], each) + np.arange(ends[-1])
+                texts = np.append(0, np.cumsum(some.column("numbers").value_lengths().to_numpy()))
+                found = pa.ListArray.from_arrays(pa.array(ends[texts], pa.int32()), pa.array(ids[places], pa.int32()))
+                yield pa.record_batch([some.column("doc_id"), found], ["doc_id", "ids"])
+
+
+def _slices(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The texts in parts of about JOINED_PIECES pieces, since joining takes many times the memory of their numbers."""
+    part = np.cumsum(texts.column("numbers").value_lengths().to_numpy()) // JOINED_PIECES
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(bounds, bounds[1:]):
+        yield texts.slice(start, end - start)
 
 
 def encode_documents(documents: DataFrame, ranks: dict[str, int]) -> DataFrame:
@@ -246,12 +256,14 @@ def encode_documents(documents: DataFrame, ranks: dict[str, int]) -> DataFrame:
     kind = field.dataType.simpleString()
     literal = rank_literal(ranks)
     encode = lambda pieces: _let(literal, lambda table: F.transform(pieces, lambda piece: _let(F.hex(piece), lambda digits: _encode(digits, table))))
-    shared = documents.sparkSession.sparkContext.broadcast(encode_frequent(documents, encode))
-    split = documents.select("doc_id", "text").mapInArrow(_split(to_arrow_type(field.dataType), shared),
+    frequent = encode_frequent(documents, encode)
+    # Apart, so that no Python worker holds more than its step needs.
+    pieces, ids = map(documents.sparkSession.sparkContext.broadcast, (frequent.pieces, (frequent.ids, frequent.lengths)))
+    split = documents.select("doc_id", "text").mapInArrow(_split(to_arrow_type(field.dataType), pieces),
                                                           f"doc_id {kind}, pieces array<string>, numbers array<int>")
     # These steps run one after another on each row of a task, so a document follows on the pieces of its batch.
     return (split.select("doc_id", "numbers", encode("pieces").alias("encoded"))
-            .mapInArrow(lambda batches: _join(batches, shared.value), f"doc_id {kind}, ids array<int>"))
+            .mapInArrow(lambda batches: _join(batches, ids.value), f"doc_id {kind}, ids array<int>"))
 
 
 def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:

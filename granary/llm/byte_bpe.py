@@ -27,7 +27,7 @@ from granary.llm.common import read
 from granary.llm.tokens import split_pieces
 from granary.session import ship_to_executors
 
-BUCKETS = 4096
+BUCKETS = 16384  # a power of two
 NO_MERGE = 2**31 - 1
 BATCH_LETTERS = 16_000_000  # text that shares one table of encoded pieces
 JOINED_PIECES = 250_000  # pieces of texts whose ids are joined at once, or those of one longer text
@@ -52,7 +52,7 @@ def rank_literal(ranks: dict[str, int]) -> Column:
 
 def _ranks_of(tokens: Column, table: Column) -> Column:
     return F.transform(tokens, lambda t: F.coalesce(
-        F.element_at(table, (F.pmod(F.xxhash64(t), F.lit(BUCKETS)) + 1).cast("int"))[t], F.lit(NO_MERGE)))
+        table[F.xxhash64(t).bitwiseAND(BUCKETS - 1).cast("int")][t], F.lit(NO_MERGE)))
 
 
 def _let(value: Column, body) -> Column:
@@ -103,35 +103,30 @@ def _fold_long(piece: Column, table: Column) -> Column:
 
 
 def _fold_with(piece: Column, table: Column) -> Column:
-    """The fold itself. Its state keeps the parts and the rank of each neighbouring pair, so a merge looks up
-    only the two pairs that it changes.
+    """The fold itself. Its state keeps where each part begins and the rank of each neighbouring pair, so a merge
+    drops one beginning, copies no text and looks up only the two pairs that it changes.
     """
-    size = (F.length(piece) / 2).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(piece, i * 2 + 1, F.lit(2)))
-    pairs = F.transform(F.sequence(F.lit(0), F.greatest(size - 2, F.lit(0))), lambda i: F.substring(piece, i * 2 + 1, F.lit(4)))
-    start = F.struct(parts.alias("parts"), _ranks_of(pairs, table).alias("ranks"))
+    digits = F.length(piece)
+    pairs = F.transform(F.sequence(F.lit(1), digits - 3, F.lit(2)), lambda start: F.substring(piece, start, F.lit(4)))
+    # Beginnings are places of digits, from 1; after them stands the end of the piece.
+    start = F.struct(F.sequence(F.lit(1), digits + 1, F.lit(2)).alias("starts"), _ranks_of(pairs, table).alias("ranks"))
 
-    def merge(state: Column, best: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
+    def merge(state: Column, _: Column) -> Column:
+        starts, ranks = state["starts"], state["ranks"]
+        between = lambda first, last: F.substring(piece, F.get(starts, first), F.get(starts, last) - F.get(starts, first))
 
         def at(place: Column) -> Column:
-            joined = F.concat(F.get(parts, place - 1), F.get(parts, place))
-            changed = F.filter(F.array(F.concat(F.get(parts, place - 2), joined), F.concat(joined, F.get(parts, place + 1))),
-                               lambda pair: pair.isNotNull())
-            return F.struct(
-                F.concat(F.slice(parts, F.lit(1), place - 1), F.array(joined), F.slice(parts, place + 2, F.size(parts))).alias("parts"),
-                F.concat(F.slice(ranks, F.lit(1), F.greatest(place - 2, F.lit(0))), _ranks_of(changed, table),
-                         F.slice(ranks, place + 2, F.size(parts))).alias("ranks"))
+            changed = F.filter(F.array(between(place - 1, place + 2), between(place, place + 3)), lambda pair: pair.isNotNull())
+            return F.when(F.get(ranks, place) < NO_MERGE, F.struct(
+                F.array_remove(starts, F.get(starts, place + 1)).alias("starts"),
+                F.flatten(F.array(F.slice(ranks, F.lit(1), F.greatest(place - 1, F.lit(0))), _ranks_of(changed, table),
+                                  F.slice(ranks, place + 3, digits))).alias("ranks"))).otherwise(state)
 
-        return _let(F.array_position(ranks, best).cast("int"), at)
+        return _let((F.array_position(ranks, F.array_min(ranks)) - 1).cast("int"), at)
 
-    def step(state: Column, _: Column) -> Column:
-        best = F.coalesce(F.array_min(state["ranks"]), F.lit(NO_MERGE))
-        return F.when(best == NO_MERGE, state).otherwise(merge(state, best))
-
-    # A piece of one byte has no pair; its only entry above is the byte itself, which is no merge.
-    folded = F.aggregate(F.sequence(F.lit(2), size), start, step, lambda state: state["parts"])
-    return _ranks_of(F.when(size == 1, parts).otherwise(folded), table)
+    folded = F.aggregate(F.sequence(F.lit(4), digits, F.lit(2)), start, merge, lambda state: state["starts"])
+    parts = _let(folded, lambda starts: F.transform(F.slice(starts, F.lit(2), digits), lambda end, i: F.substring(piece, starts[i], end - starts[i])))
+    return _ranks_of(F.when(digits == 2, F.array(piece)).otherwise(parts), table)  # a single byte has no pair
 
 
 @dataclass
@@ -272,7 +267,7 @@ def decode_ids(ids: Column, ranks: dict[str, int]) -> Column:
     for token, rank in ranks.items():
         tokens[rank] = token
     table = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), ""))
+    return F.unhex(F.array_join(F.transform(ids, lambda i: table[i]), ""))
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
